@@ -43,3 +43,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return scale_dir("sf0.1")
