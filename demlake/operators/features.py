@@ -49,6 +49,34 @@ def clean_features(features: DataFrame, sentinel: float = -9999.0) -> DataFrame:
     return out.select(*cols)
 
 
+def write_clean_features(features: DataFrame, out_dir: str, sentinel: float = -9999.0) -> DataFrame:
+    """Write ``clean_features`` partitioned by tile, sorted by patch and cell, and report
+    what cleaning changed.
+
+    Rows are range-partitioned on (tile, patch number), so a task holds a run of whole
+    patches: a hot tile spreads over many tasks and each task writes few tile folders.
+    The report is a small DataFrame of (measure, n).
+    """
+    spark = features.sparkSession
+    clean = clean_features(features, sentinel)
+    patch_no = F.col("patch_id").cast("bigint")
+    (clean.repartitionByRange("tile", patch_no, "patch_id")
+        .sortWithinPartitions("tile", patch_no, "patch_id", "gy", "gx")
+        .write.mode("overwrite").partitionBy("tile").parquet(out_dir))
+    dedup = distinct_pixels(features)
+    sums = []
+    for c in FLOAT_COLUMNS:
+        v = F.col(c)
+        sums.append(F.count_if(v == F.lit(sentinel).cast(dedup.schema[c].dataType)).alias(f"s_{c}"))
+        sums.append(F.count_if(F.isnan(v)).alias(f"n_{c}"))
+    a = dedup.agg(F.count(F.lit(1)).alias("n"), *sums).first()
+    read = features.count()
+    rows = [("rows_read", read), ("repeats_dropped", read - a["n"]), ("rows_written", a["n"]),
+            ("sentinels_nulled", sum(a[f"s_{c}"] for c in FLOAT_COLUMNS)),
+            ("nan_nulled", sum(a[f"n_{c}"] for c in FLOAT_COLUMNS))]
+    return spark.createDataFrame(rows, "measure string, n bigint")
+
+
 def patch_zdif_summary(features: DataFrame) -> DataFrame:
     """Per patch: distinct pixels, valid labels, mean and root mean square of the label."""
     px = distinct_pixels(features.select(*PATCH, "gx", "gy", LABEL))

@@ -122,8 +122,13 @@ def mosaic_band(mosaic: DataFrame, layer: str, band: int = 1, name: str = "v") -
 
 
 def write_mosaics(mosaic: DataFrame, files_used: DataFrame, out_dir: str) -> None:
-    """Write each layer's mosaic partitioned by layer, and the catalog of files used."""
+    """Write each layer's mosaic partitioned by layer, and the catalog of files used.
+
+    Cells are range-partitioned on (layer, band, cy, cx), so a task writes one stretch of
+    rows of few layers and a large layer spreads over many tasks.
+    """
     base = out_dir.rstrip("/")
     files_used.write.mode("overwrite").parquet(f"{base}/files")
-    mosaic.repartition("layer", "band", F.floor(F.col("cy") / 256)).write.mode("overwrite").partitionBy(
-        "layer").parquet(f"{base}/mosaic")
+    (mosaic.repartitionByRange("layer", "band", "cy", "cx")
+        .sortWithinPartitions("layer", "band", "cy", "cx")
+        .write.mode("overwrite").partitionBy("layer").parquet(f"{base}/mosaic"))

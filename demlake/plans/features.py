@@ -120,6 +120,12 @@ def feature_table_load(spark: SparkSession, folder: str) -> DataFrame:
     return feat.clean_features(_features(spark, folder))
 
 
+def build_feature_table(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load job: write the clean feature table partitioned by tile and sorted by patch, and
+    return a report of rows read, repeats dropped and sentinels and NaN turned into nulls."""
+    return feat.write_clean_features(_features(spark, folder), out_dir)
+
+
 FEATURE_TABLE_LOAD_SQL = "SELECT tile, patch_id, gx, gy, " + ", ".join(
     f"CASE WHEN {_NAN.format(c=c)} OR {c} = -9999 THEN NULL ELSE {c} END AS {c}" for c in feat.FLOAT_COLUMNS
 ) + f" FROM {_PX} p"
@@ -281,7 +287,16 @@ def sample_patch_pixels(spark: SparkSession, folder: str, n_draws: int | None =
     """Pixels of every drawn patch, once per draw."""
     raw = _features(spark, folder)
     draws = sampling.patch_draws(spark, raw, n_draws, seed)
-    return sampling.sample_patch_pixels(draws, feat.distinct_pixels(raw))
+    m = None if n_draws is None else int(n_draws + 0.2 * n_draws)
+    return sampling.sample_patch_pixels(draws, feat.distinct_pixels(raw), n_draws=m)
+
+
+def write_patch_draws(spark: SparkSession, folder: str, out_dir: str, n_draws: int | None = 180,
+                      seed: int = 42) -> DataFrame:
+    """Draw job: save each split's index list as text in draw order; returns the draws."""
+    draws = patch_draws(spark, folder, n_draws, seed).cache()
+    sampling.write_draw_lists(draws, out_dir)
+    return draws
 
 
 def holdout_split(spark: SparkSession, folder: str, tsize: float = 0.15, seed: int = 42) -> DataFrame:

@@ -69,9 +69,13 @@ def pixel_rows(catalog: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def write_pixel_rows(pixels: DataFrame, bad: DataFrame, out_dir: str) -> None:
-    """Write pixel rows partitioned by raster, and the quarantined blocks beside them."""
+    """Write pixel rows partitioned by raster, and the quarantined blocks beside them.
+
+    Rows are range-partitioned on (raster_id, band, row): each task writes a contiguous run
+    of rasters, so few files land per raster folder, and a large raster spans many tasks.
+    """
     base = out_dir.rstrip("/")
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
-    pixels.repartition("raster_id", "band", "row").write.mode("overwrite").partitionBy("raster_id").parquet(
-        f"{base}/pixels"
-    )
+    (pixels.repartitionByRange("raster_id", "band", "row")
+        .sortWithinPartitions("raster_id", "band", "row", "col")
+        .write.mode("overwrite").partitionBy("raster_id").parquet(f"{base}/pixels"))

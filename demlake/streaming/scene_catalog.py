@@ -7,7 +7,7 @@ Storage under ``catalog_dir``:
   batch a no-op and makes the result independent of batch order.
 * ``current/`` the latest version of each scene with its version count, partitioned by the
   same bucket. A merge recomputes only the buckets its new versions touch and replaces
-  them by dynamic partition overwrite.
+  them by dynamic partition overwrite, before the new versions are appended.
 
 ``stream_scene_upserts`` drives the same merge from a Structured Streaming source with
 ``foreachBatch``; the stream's checkpoint makes each micro-batch run once.
@@ -38,11 +38,16 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert_scenes(batch: DataFrame, catalog_dir: str) -> int:
-    """Merge one batch of scene rows into the catalog; returns the number of new versions."""
+    """Merge one batch of scene rows into the catalog; returns the number of new versions.
+
+    The history of the touched buckets is the stored versions of those buckets plus the
+    new ones, taken from the batch itself rather than re-read after the append, so the
+    merge never depends on a fresh listing of files it has just written.
+    """
     spark = batch.sparkSession
     base = catalog_dir.rstrip("/")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = batch.select(*SCENE_COLUMNS).dropDuplicates(["scene_id", "ingested_at"]).withColumn("bucket", _bucket())
+    spark.catalog.refreshByPath(f"{base}/versions")
     stored = _read(spark, f"{base}/versions")
     new = rows.join(stored.select("scene_id", "ingested_at"), ["scene_id", "ingested_at"], "left_anti") if stored is not None else rows
     new = new.cache()
@@ -50,12 +55,15 @@ def upsert_scenes(batch: DataFrame, catalog_dir: str) -> int:
     if n_new == 0:
         new.unpersist()
         return 0
-    new.write.mode("append").partitionBy("bucket").parquet(f"{base}/versions")
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    history = new if stored is None else stored.where(F.col("bucket").isin(touched)).unionByName(new)
+    current = latest_versions(history.drop("bucket")).withColumn("bucket", _bucket())
+    # current first: a run stopped before the append leaves the new versions unstored, so
+    # its rerun repeats the same merge
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
+        f"{base}/current")
+    new.write.mode("append").partitionBy("bucket").parquet(f"{base}/versions")
     new.unpersist()
-    versions = spark.read.parquet(f"{base}/versions").where(F.col("bucket").isin(touched))
-    current = latest_versions(versions.drop("bucket")).withColumn("bucket", _bucket())
-    current.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/current")
     return n_new
 
 
