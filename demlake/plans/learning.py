@@ -189,7 +189,12 @@ def group_kfold_cv(spark: SparkSession, folder: str, k: int = 5, clusters: int =
 
 def fold_leaderboard(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Folds of the k-fold run ranked by error, with training size and share."""
-    folds = kfold_cv(spark, folder, k)
+    return rank_folds(kfold_cv(spark, folder, k))
+
+
+def rank_folds(folds: DataFrame) -> DataFrame:
+    """1-based rank of each fold by rmse, then fold. The fold table has k rows, so the
+    global window runs on one small partition."""
     w = Window.orderBy("rmse", "kfold")
     return folds.select(F.row_number().over(w).cast("int").alias("rank"), "kfold", "rmse", "nsample", "perc")
 
