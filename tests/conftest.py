@@ -18,7 +18,7 @@ def scale_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[8]",
         app="demlake-tests",
         **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
     )
