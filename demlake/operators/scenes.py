@@ -102,21 +102,56 @@ def _explode_buckets(df: DataFrame, size: float = REGION_BUCKET_DEG,
     return a.withColumn("by", F.explode(F.sequence(_bucket(y0, size), _bucket(y1, size))))
 
 
-def footprint_pairs(scenes: DataFrame, regions: DataFrame, size: float = REGION_BUCKET_DEG) -> DataFrame:
+# Bucket sizes (degrees) for footprint joins: each scene uses the finest level at which it spans
+# at most FOOTPRINT_SPAN buckets per axis, so even a global scene explodes to a few rows.
+FOOTPRINT_LEVELS = (0.1, 0.8, 6.4, 51.2)
+FOOTPRINT_SPAN = 8
+
+
+def _span(lo: str, hi: str, size: float) -> Column:
+    return _bucket(hi, size) - _bucket(lo, size) + 1
+
+
+def footprint_level(levels: Sequence[float] = FOOTPRINT_LEVELS, span: int = FOOTPRINT_SPAN) -> Column:
+    """Index of the finest bucket level at which a box spans at most ``span`` buckets per
+    axis (the coarsest level otherwise)."""
+    out = F.lit(len(levels) - 1)
+    for i in reversed(range(len(levels) - 1)):
+        fits = (_span("minx", "maxx", levels[i]) <= span) & (_span("miny", "maxy", levels[i]) <= span)
+        out = F.when(fits, F.lit(i)).otherwise(out)
+    return out.cast("int")
+
+
+def footprint_pairs(scenes: DataFrame, regions: DataFrame, levels: Sequence[float] = FOOTPRINT_LEVELS) -> DataFrame:
     """(scene_id, location, collection) for every scene footprint box that meets a region box
-    (closed rectangles). Both sides are cut into ``size``-degree buckets and joined on the
-    bucket; a pair is kept only in the bucket holding the lower corner of the overlap, so
-    no de-duplication is needed."""
-    s = _explode_buckets(scenes.select("scene_id", "collection", "minx", "miny", "maxx", "maxy"), size)
-    r = _explode_buckets(regions.select("location", F.col("minx").alias("rminx"), F.col("miny").alias("rminy"),
-                                        F.col("maxx").alias("rmaxx"), F.col("maxy").alias("rmaxy")),
-                         size, ("rminx", "rminy", "rmaxx", "rmaxy"))
-    j = s.join(r, ["bx", "by"]).where(
+    (closed rectangles).
+
+    A spatial equi-join on buckets: each scene is cut into the buckets of its own level
+    (:func:`footprint_level`), each region into its buckets at every level, and the two meet
+    on (level, bucket). A pair is kept only in the bucket holding the lower corner of the
+    overlap, so no de-duplication is needed. Bucket rows per scene are bounded, so one huge
+    footprint cannot flood a task, and no pair is formed beyond one bucket's neighbours.
+    """
+    s = scenes.select("scene_id", "collection", "minx", "miny", "maxx", "maxy").withColumn("level", footprint_level(levels))
+    size = F.element_at(F.array(*[F.lit(float(v)) for v in levels]), F.col("level") + 1)
+    s = s.withColumn("bsize", size)
+    s = s.withColumn("bx", F.explode(F.sequence(F.floor(F.col("minx") / F.col("bsize")), F.floor(F.col("maxx") / F.col("bsize")))))
+    s = s.withColumn("by", F.explode(F.sequence(F.floor(F.col("miny") / F.col("bsize")), F.floor(F.col("maxy") / F.col("bsize")))))
+    r = regions.select("location", F.col("minx").alias("rminx"), F.col("miny").alias("rminy"),
+                       F.col("maxx").alias("rmaxx"), F.col("maxy").alias("rmaxy"))
+    per_level = [
+        _explode_buckets(r.withColumn("level", F.lit(i)), v, ("rminx", "rminy", "rmaxx", "rmaxy"))
+        for i, v in enumerate(levels)
+    ]
+    r = per_level[0]
+    for part in per_level[1:]:
+        r = r.unionByName(part)
+    j = s.join(r, ["level", "bx", "by"]).where(
         (F.col("minx") <= F.col("rmaxx")) & (F.col("rminx") <= F.col("maxx"))
         & (F.col("miny") <= F.col("rmaxy")) & (F.col("rminy") <= F.col("maxy"))
     )
-    corner = (_bucket(F.greatest("minx", "rminx"), size) == F.col("bx")) & (
-        _bucket(F.greatest("miny", "rminy"), size) == F.col("by"))
+    corner = (F.floor(F.greatest("minx", "rminx") / F.col("bsize")) == F.col("bx")) & (
+        F.floor(F.greatest("miny", "rminy") / F.col("bsize")) == F.col("by"))
     return j.where(corner).select("scene_id", "location", "collection")
 
 
