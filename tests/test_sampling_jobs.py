@@ -115,3 +115,9 @@ def test_approx_describe_within_rank_error(spark, sf001):
             lo = min(max(math.floor((p - 0.01) * n), 1), n)
             hi = min(max(math.ceil((p + 0.01) * n), 1), n)
             assert v[lo - 1] <= a[k] <= v[hi - 1], (c, k)
+
+
+def test_exclude_rows_removes_by_identity(spark):
+    rows = spark.createDataFrame([(1, 1, 5.0), (2, 1, 5.0), (3, 1, 6.0), (3, 1, 6.0)], "gx long, gy long, v double")
+    removed = spark.createDataFrame([(1, 1), (3, 1), (3, 1)], "gx long, gy long")
+    assert sorted(tuple(r) for r in sampling.exclude_rows(rows, removed).collect()) == [(2, 1, 5.0)]
