@@ -118,3 +118,11 @@ def test_scene_catalog_stream_merges_each_file_once(spark, odd, tmp_path):
     stream_scene_upserts(spark, f"{src}/batch=2", out, raw.schema, checkpoint=ckpt + "2").awaitTermination()
     want = scenes.scene_catalog_upsert(spark, odd)
     assert_same(current_catalog(spark, out).select(*want.columns), want.toPandas(), ["scene_id"])
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    out = str(tmp_path / "cli-manifest")
+    jobs.main(["layer-manifest", "--data", sf001, "--out", out])
+    want = catalog.layer_manifest(spark, sf001)
+    back = spark.read.option("header", "true").schema(want.schema).csv(out)
+    assert back.count() == want.count() > 0
