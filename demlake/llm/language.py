@@ -35,10 +35,13 @@ def fit_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    share = rows.groupBy("lang").agg((F.lit(2 * SAMPLE_DOCUMENTS) / F.count("*")).alias("share"))
+    counts = {r.lang: r["count"] for r in labelled.select(F.col(lang_col).alias("lang")).groupBy("lang").count().collect()}
+    shares = [F.lit(x) for lang, n in counts.items() if lang is not None
+              for x in (lang, min(int(2 * SAMPLE_DOCUMENTS / n * (1 << 40)), 1 << 40))]
+    if not shares:
+        return {}
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    sample = (rows.join(share, "lang").withColumn("drawn", drawn)
-              .where(F.col("drawn") < F.col("share") * (1 << 40))
+    sample = (rows.withColumn("drawn", drawn).where(F.col("drawn") < F.create_map(*shares)[F.col("lang")])
               .select("lang", "drawn", F.substring("text", 1, EXCERPT_CHARACTERS).alias("excerpt")).distinct()
               .groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("drawn", "excerpt"))), 1,
                                            SAMPLE_DOCUMENTS).excerpt.alias("excerpts")))

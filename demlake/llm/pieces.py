@@ -7,18 +7,18 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-MOST_PIECES = 1_000_000  #: pieces that a task remembers; it starts afresh beyond them
 SLICE_BYTES = 1 << 22
 
 
 class PieceTable:
     """Remembers the ids of text pieces.
 
-    ``encode(pieces)`` gives the ids of all its pieces in a row and the number for each.
+    ``encode(pieces)`` gives the ids of all its pieces in a row and the number for each. Beyond
+    ``most`` pieces the table starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
+        self._encode, self._most = encode, most
         self._clear()
 
     def _clear(self) -> None:
@@ -30,7 +30,7 @@ class PieceTable:
         """The ids of all ``pieces`` in a row, and the bounds of each piece's ids in them."""
         distinct = pieces.dictionary_encode()
         names = distinct.dictionary.to_pylist()
-        if len(self._at) > MOST_PIECES:
+        if len(self._at) > self._most:
             self._clear()
         if new := [x for x in names if x not in self._at]:
             ids, counts = self._encode(new)

@@ -86,7 +86,7 @@ def read_token_blocks(spark: SparkSession, path: str, id_col: str = "doc_id") ->
                                                  ["shard", "start_in_shard", id_col, "n_tokens", "tokens"])
 
     rows = files.mapInArrow(unpack, f"shard int, start_in_shard long, {id_col} long, n_tokens long, tokens binary")
-    return rows.join(shards, "shard").select(
+    return rows.join(F.broadcast(shards), "shard").select(  # a row for each file
         id_col, (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens", "tokens")
 
 

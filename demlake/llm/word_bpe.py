@@ -93,7 +93,7 @@ class WordTokenizer:
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)[order]
-        self._pieces = PieceTable(self._encode_pieces)
+        self._pieces = PieceTable(self._encode_pieces, most=400_000)
 
     @staticmethod
     @functools.lru_cache(2)
