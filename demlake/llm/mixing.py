@@ -1,7 +1,7 @@
 """Mix sources to target weights by Pareto order sampling.
 
-Each document has an expected number of copies. Its whole copies are certain. For the rest it
-draws a random number u and is ranked by the odds u / (1 - u) over the odds of its inclusion; the
+Each source is taken some number of times. Whole copies of all its documents are certain. For the
+rest a document draws a random number u and is ranked by the odds u / (1 - u) over the odds of its inclusion; the
 first in that order are taken until the source has its words. So the size of the sample is fixed
 while documents keep unequal chances.
 """
@@ -37,7 +37,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     rates = cut_lineage(source_targets(sized, weights, share))
     drawn = sized.join(rates, F.col("source").eqNullSafe(F.col("name"))).drop("name").withColumns(
-        {"whole": _expected().cast("long"), "rank": _rank(_expected(), seed)})
+        {"whole": F.when(F.col("size") > 0, F.floor(_rate())).otherwise(0).cast("long"), "rank": _rank(seed)})
     borders = _borders(drawn)
     taken = drawn.join(borders, "place", "left").withColumn(
         "copies", F.col("whole") + F.coalesce(F.col("rank") <= F.col("border"), F.lit(False)).cast("long"))
@@ -83,18 +83,18 @@ def _odds() -> Column:
     return F.least(F.col("size") / SHORT_DOCUMENT, F.lit(1.0))
 
 
-def _expected() -> Column:
-    """Expected copies of a document, over a source the target's number of words."""
-    rate = F.col("target") / F.greatest("source_size", F.lit(1))
-    return F.when(F.col("size") > 0, F.least(rate * _odds() / F.col("tilt"), F.lit(float(MOST_COPIES)))).otherwise(0.0)
+def _rate() -> Column:
+    """Copies that the mix takes of a source's words."""
+    return F.col("target") / F.greatest("source_size", F.lit(1))
 
 
-def _rank(expected: Column, seed: int) -> Column:
+def _rank(seed: int) -> Column:
     """The Pareto rank, as a whole number of ``LEVELS * LEVEL_BITS`` bits; null without room for a copy."""
     u = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    part = F.least(F.greatest(expected - F.floor(expected), F.lit(1e-9)), F.lit(1 - 1e-9))
+    part = (_rate() - F.floor(_rate())) * _odds() / F.col("tilt")
+    part = F.least(F.greatest(part, F.lit(1e-9)), F.lit(1 - 1e-9))
     odds = (u / (1 - u)) / (part / (1 - part))
-    return F.when((F.col("size") > 0) & (F.floor(expected) < MOST_COPIES),
+    return F.when((F.col("size") > 0) & (F.floor(_rate()) < MOST_COPIES),
                   F.floor(odds / (1 + odds) * float((1 << LEVELS * LEVEL_BITS) - 1)))
 
 
