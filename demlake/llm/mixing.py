@@ -1,9 +1,9 @@
 """Mix sources to target weights by Pareto order sampling.
 
 Each source is taken some number of times. Whole copies of all its documents are certain. For the
-rest a document draws a random number u and is ranked by the odds u / (1 - u) over the odds of its inclusion; the
-first in that order are taken until the source has its words. So the size of the sample is fixed
-while documents keep unequal chances.
+rest a document draws a random number u and is ranked by the odds u / (1 - u) over the odds of
+its inclusion; the first in that order are taken until the source has its words. So the size of
+the sample is fixed while documents keep unequal chances.
 """
 
 from __future__ import annotations
