@@ -14,7 +14,8 @@ class PieceTable:
     """Remembers the ids of text pieces.
 
     ``encode(pieces)`` gives the ids of all its pieces in a row and the number for each. Beyond
-    ``most`` pieces the table starts afresh, which bounds its memory and changes no result.
+    ``most`` pieces the table forgets those that no second call has asked for, or all if that is
+    too little, which bounds its memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 700_000):
@@ -25,13 +26,25 @@ class PieceTable:
         self._at: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._starts = np.zeros(1, dtype=np.int64)
+        self._calls = np.zeros(0, dtype=np.int32)
+
+    def _forget(self) -> None:
+        kept = self._calls > 1
+        if 2 * np.count_nonzero(kept) > self._most:
+            return self._clear()
+        counts = np.diff(self._starts)
+        ids = self._ids[: self._starts[-1]][np.repeat(kept, counts)]
+        names = [x for x, k in zip(self._at, kept.tolist()) if k]
+        self._at, self._ids = dict(zip(names, range(len(names)))), ids
+        self._starts = np.concatenate(([0], np.cumsum(counts[kept])))
+        self._calls = np.zeros(len(names), dtype=np.int32)
 
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` in a row, and the bounds of each piece's ids in them."""
         distinct = pieces.dictionary_encode()
         names = distinct.dictionary.to_pylist()
         if len(self._at) > self._most:
-            self._clear()
+            self._forget()
         if new := [x for x in names if x not in self._at]:
             ids, counts = self._encode(new)
             used = self._starts[-1]
@@ -40,7 +53,9 @@ class PieceTable:
             self._ids[used : used + len(ids)] = ids
             self._at.update(zip(new, range(len(self._at), len(self._at) + len(new))))
             self._starts = np.concatenate((self._starts, used + np.cumsum(counts)))
+            self._calls = np.append(self._calls, np.zeros(len(new), dtype=np.int32))
         known = np.fromiter(map(self._at.__getitem__, names), dtype=np.int64, count=len(names))
+        self._calls[known] += 1
         at = known[distinct.indices.to_numpy()]
         counts = self._starts[at + 1] - self._starts[at]
         bounds = np.concatenate(([0], np.cumsum(counts)))
