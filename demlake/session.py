@@ -37,11 +37,13 @@ def build_session(master: str | None = None, app: str = "demlake", **conf: str)
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local session, as in tests) is a fresh local
-    folder created and registered.
+    Only a local session without the setting gets a fresh local folder; on a cluster, where
+    machines do not share their disks, its absence is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="demlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)

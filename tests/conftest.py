@@ -8,6 +8,8 @@ from demlake.sources.tables import TABLES, table_path
 
 
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder with test tables")
     return os.environ["TEST_DATA_DIR"]
 
 
