@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with a tree of k-means clusters.
 
-A tree is fitted on a bounded sample and every vector goes to its leaf. A query keeps a priority
-queue of tree nodes and visits leaves in the order of their distance. How many leaves it visits is
-calibrated: the number widens until the neighbours of sample queries, known exactly, are found.
+A tree is fitted on a bounded sample and every vector goes to its leaf. Leaves that are next to each
+other in the tree share a shelf, which is what a query is compared with at once. A query keeps a
+priority queue of tree nodes and visits leaves in the order of their distance. How many leaves it
+visits is calibrated: the number widens until the neighbours of sample queries, known exactly, are found.
 """
 
 from __future__ import annotations
@@ -23,21 +24,21 @@ TARGET_RECALL = 0.97
 BRANCHES = 8
 LEAF_VECTORS = 400  #: that a leaf is meant to hold
 LEAST_SAMPLE = 16  #: sampled vectors for each leaf
-BLOCK = 2048  #: vectors, or queries, of a leaf that one group compares
+BLOCK = 2048  #: vectors a shelf is meant to hold; vectors, or queries, of a shelf that one group compares
 
 
 class ClusterTree:
-    """Nodes of a hierarchical k-means tree; node 0 is the root."""
+    """Nodes of a hierarchical k-means tree; node 0 is the root. ``shelf`` is each leaf's shelf."""
 
-    def __init__(self, sample: np.ndarray, leaf_size: int):
+    def __init__(self, sample: np.ndarray, leaf_size: int, shelf_size: int):
         self.centres, self.children = [sample.mean(axis=0)], [[]]
-        random, todo = np.random.default_rng(7), [(0, sample)]
+        random, todo, shelves, before = np.random.default_rng(7), [(0, sample)], {}, 0
         while todo:
             node, rows = todo.pop()
-            if len(rows) <= leaf_size:
-                continue
-            centres, own = _k_means(rows, BRANCHES, random)
+            centres, own = _k_means(rows, BRANCHES, random) if len(rows) > leaf_size else ([], None)
             if len(centres) < 2:
+                shelves[node] = before // shelf_size
+                before += len(rows)
                 continue
             for k, centre in enumerate(centres):
                 self.children[node].append(len(self.centres))
@@ -45,6 +46,7 @@ class ClusterTree:
                 self.centres.append(centre)
                 self.children.append([])
         self.centres = np.array(self.centres)
+        self.shelf = np.array([shelves.get(node, -1) for node in range(len(self.centres))])
 
     def leaves_of(self, rows: np.ndarray) -> np.ndarray:
         """The leaf of each row: from the root always to the nearest child."""
@@ -90,40 +92,43 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     entries = cut_lineage(_distinct_vectors(rows, k + 1))
     n, longest = entries.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))).first()
     if not n:
-        return _ranked(entries.select(F.lit(0).cast("long").alias("query_id"), F.lit(0.0).alias("score"),
-                                      F.col("ids")), k, id_col)
+        return _ranked(entries.select(F.lit(0).cast("long").alias("query_id"), F.array(F.lit(0.0)).alias("scores"),
+                                      F.array("ids").alias("ids")), k, id_col)
     sample = _drawn(entries, SAMPLE_VECTORS, n, 1)
-    tree = ClusterTree(_lifted(sample, longest), max(LEAST_SAMPLE, len(sample) * LEAF_VECTORS // n))
+    tree = ClusterTree(_lifted(sample, longest), max(LEAST_SAMPLE, len(sample) * LEAF_VECTORS // n),
+                       max(LEAST_SAMPLE, len(sample) * BLOCK // n))
     most = _calibrated_visits(entries, tree, _drawn(entries.where("size(askers) > 0"), SAMPLE_QUERIES, n, 2), longest, k)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.leaves_of(_lifted(_matrix(batch.column("v")), longest))))
+            leaves = tree.leaves_of(_lifted(_matrix(batch.column("v")), longest))
+            yield batch.append_column("shelf", pa.array(tree.shelf[leaves]))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [tree.visits(q, most) for q in _lifted(_matrix(batch.column("v")), 0.0)]
-            yield batch.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+            shelves = [np.unique(tree.shelf[tree.visits(q, most)]) for q in _lifted(_matrix(batch.column("v")), 0.0)]
+            yield batch.append_column("shelves", pa.array(shelves, pa.list_(pa.int64())))
 
-    indexed = entries.select("ids", "v").mapInArrow(index, "ids array<long>, v array<double>, leaf long")
+    indexed = entries.select("ids", "v").mapInArrow(index, "ids array<long>, v array<double>, shelf long")
     asked = entries.where("size(askers) > 0").select(F.explode("askers").alias("query_id"), "v").mapInArrow(
-        visit, "query_id long, v array<double>, leaves array<long>").select("query_id", "v", F.explode("leaves").alias("leaf"))
-    # blocks of a leaf's vectors meet blocks of its queries, so a crowded leaf is many groups
-    blocks = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(
-        asked.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks")), "leaf")
+        visit, "query_id long, v array<double>, shelves array<long>").select("query_id", "v", F.explode("shelves").alias("shelf"))
+    # blocks of a shelf's vectors meet blocks of its queries, so a crowded shelf is many groups
+    blocks = indexed.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(
+        asked.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks")), "shelf")
     every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    left = indexed.join(blocks, "leaf").select(
-        "ids", "v", "leaf", F.pmod(F.xxhash64("ids"), F.col("blocks")).alias("x"), every("query_blocks").alias("y"))
-    right = asked.join(blocks, "leaf").select(
-        "query_id", "v", "leaf", every("blocks").alias("x"), F.pmod(F.xxhash64("query_id"), F.col("query_blocks")).alias("y"))
+    left = indexed.join(blocks, "shelf").select(
+        "ids", "v", "shelf", F.pmod(F.xxhash64("ids"), F.col("blocks")).alias("x"), every("query_blocks").alias("y"))
+    right = asked.join(blocks, "shelf").select(
+        "query_id", "v", "shelf", every("blocks").alias("x"), F.pmod(F.xxhash64("query_id"), F.col("query_blocks")).alias("y"))
 
     def compare(entries: pa.Table, asked: pa.Table) -> pa.Table:
         query, entry, score = best_pairs(_matrix(asked.column("v")), _matrix(entries.column("v")), k + 1)
-        return pa.table({"query_id": asked.column("query_id").take(query), "score": score,
-                         "ids": entries.column("ids").take(entry)})
+        bounds = pa.array(np.searchsorted(query, np.arange(asked.num_rows + 1)), pa.int32())
+        return pa.table({"query_id": asked.column("query_id"), "scores": pa.ListArray.from_arrays(bounds, pa.array(score)),
+                         "ids": pa.ListArray.from_arrays(bounds, entries.column("ids").combine_chunks().take(pa.array(entry)))})
 
-    found = left.groupBy("leaf", "x", "y").cogroup(right.groupBy("leaf", "x", "y")).applyInArrow(
-        compare, "query_id long, score double, ids array<long>")
+    found = left.groupBy("shelf", "x", "y").cogroup(right.groupBy("shelf", "x", "y")).applyInArrow(
+        compare, "query_id long, scores array<double>, ids array<array<long>>")
     return _ranked(found, k, id_col)
 
 
@@ -152,8 +157,9 @@ def _distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
 
 
 def _ranked(found: DataFrame, k: int, id_col: str) -> DataFrame:
-    best = F.slice(F.array_sort(F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct(
-        (-F.col("score")).alias("less"), i.alias("id")))))), 1, 2 * k + 2)
+    pairs = F.flatten(F.zip_with("scores", "ids", lambda score, ids: F.transform(
+        ids, lambda i: F.struct((-score).alias("less"), i.alias("id")))))
+    best = F.slice(F.array_sort(F.flatten(F.collect_list(pairs))), 1, 2 * k + 2)
     return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode(
         F.slice(F.filter("best", lambda x: x["id"] != F.col("query_id")), 1, k))).select(
         "query_id", (F.col("pos") + 1).alias("rank"), F.col("col.id").alias(id_col), (-F.col("col.less")).alias("score"))
@@ -175,8 +181,10 @@ def _calibrated_visits(entries: DataFrame, tree: ClusterTree, queries: np.ndarra
         F.slice(F.array_sort(F.collect_list(F.struct("less", "leaf"))), 1, k).leaf.alias("leaves")).collect()
     needed = []
     for row in true:
-        order = {leaf: i + 1 for i, leaf in enumerate(tree.visits(_lifted(queries[[row.query]], 0.0)[0], len(tree.centres)))}
-        needed += [order[leaf] for leaf in row.leaves]
+        order: dict[int, int] = {}  # shelves and the visits that reach them
+        for i, leaf in enumerate(tree.visits(_lifted(queries[[row.query]], 0.0)[0], len(tree.centres))):
+            order.setdefault(tree.shelf[leaf], i + 1)
+        needed += [order[tree.shelf[leaf]] for leaf in row.leaves]
     return int(np.quantile(needed, TARGET_RECALL, method="higher"))
 
 
