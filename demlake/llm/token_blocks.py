@@ -23,6 +23,7 @@ from demlake.llm.pieces import PieceTable, text_slices
 
 BLOCK = 128
 WIDTH_SHARE = 0.9  #: part of a block's ids that its width must hold
+PIECES_AT_ONCE = 250  #: the tokenizer is slower on long texts
 END_ID = 0  #: follows the last id of each document
 FORMAT = ("shard int, start_in_shard long, {id} long, n_tokens long, lows array<int>, widths binary, "
           "block_starts array<int>, packed binary, exceptions array<struct<at: int, value: int>>")
@@ -115,12 +116,13 @@ class ByteLevelEncoder:
         return ByteLevelEncoder(path)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        # the batch form that leaves out the tokens' places in the text, which nothing here needs
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
     def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [], []
-        for i in range(0, len(pieces), 1000):  # joined by a character that is a token of its own
-            some = pieces[i : i + 1000]
+        for i in range(0, len(pieces), PIECES_AT_ONCE):  # joined by a character that is a token of its own
+            some = pieces[i : i + PIECES_AT_ONCE]
             bare = [k for k, x in enumerate(some) if x in ("", "\n")]  # these would merge with the joint
             for k in bare:
                 some[k] = "\nx"
