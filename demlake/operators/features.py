@@ -170,7 +170,8 @@ def pack_patch_blocks(features: DataFrame, col: str = LABEL) -> DataFrame:
     """Pack each patch's values into a row-major block; absent cells and nulls are null.
 
     A patch is bounded (at most size x size cells), so gathering one patch into a row is
-    safe. The (position, value) struct keeps nulls through ``collect_list``.
+    safe. Its cells are sorted, and each is put behind as many nulls as cells are absent
+    between it and the one before, which takes time in proportion to the block.
     """
     px = distinct_pixels(features.select(*PATCH, "gx", "gy", col))
     agg = px.groupBy(*PATCH).agg(
@@ -178,21 +179,23 @@ def pack_patch_blocks(features: DataFrame, col: str = LABEL) -> DataFrame:
         F.min("gy").alias("gy0"),
         F.max("gx").alias("_gx1"),
         F.max("gy").alias("_gy1"),
-        F.collect_list(F.struct("gx", "gy", F.col(col).alias("v"))).alias("_cells"),
+        F.sort_array(F.collect_list(F.struct("gy", "gx", F.col(col).cast("float").alias("v")))).alias("_cells"),
     )
     agg = agg.withColumn("width", (F.col("_gx1") - F.col("gx0") + 1).cast("int")).withColumn(
         "height", (F.col("_gy1") - F.col("gy0") + 1).cast("int")
     )
-    keyed = F.map_from_entries(
-        F.transform(
-            "_cells",
-            lambda c: F.struct(
-                ((c["gy"] - F.col("gy0")) * F.col("width") + (c["gx"] - F.col("gx0"))).cast("int"), c["v"]
-            ),
-        )
-    )
-    dense = F.transform(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1), lambda i: keyed[i])
-    return agg.select(*PATCH, "gx0", "gy0", "width", "height", dense.cast("array<float>").alias("vals"))
+
+    def place(cell):
+        return ((cell["gy"] - F.col("gy0")) * F.col("width") + cell["gx"] - F.col("gx0")).cast("int")
+
+    def nulls(n):
+        return F.array_repeat(F.lit(None).cast("float"), n)
+
+    cells = F.col("_cells")
+    filled = F.flatten(F.transform(cells, lambda c, i: F.concat(
+        nulls(place(c) - F.when(i == 0, -1).otherwise(place(F.get(cells, i - 1))) - 1), F.array(c["v"]))))
+    rest = nulls(F.col("width") * F.col("height") - 1 - place(F.element_at(cells, -1)))
+    return agg.select(*PATCH, "gx0", "gy0", "width", "height", F.concat(filled, rest).alias("vals"))
 
 
 def unpack_patch_blocks(blocks: DataFrame, col: str = LABEL) -> DataFrame:

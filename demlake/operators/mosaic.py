@@ -5,9 +5,9 @@ the layer's density (``cpd`` cells per degree, origin (-180, 90)), so a cell key
 ``(layer, band, cx, cy)`` is the same whichever file it came from.
 
 Only cells of files that overlap another file of the same layer need a per-cell decision.
-Overlaps are found on the catalog (small) with a bucketed equi-join; cells of files that
-overlap nothing pass straight through without a shuffle, and only the contested files'
-cells go through the ``max_by`` aggregate.
+Overlaps are found on the catalog (small), and the finding travels with the blocks: cells of
+files that overlap nothing are not shuffled after that, and only the contested files' cells go
+through the ``max_by`` aggregate.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from demlake.sources import blocks as blk
 from demlake.sources import catalog as cat
 
 OVERLAP_BUCKET = 256
+COMPARED_FILES = 8  # of one square; where more meet, all count as overlapping
 MOSAIC_KEY = ("layer", "band", "cx", "cy")
 
 
@@ -39,8 +40,9 @@ def placed_files(catalog: DataFrame, registry: DataFrame) -> DataFrame:
 def contested_files(files: DataFrame, bucket: int = OVERLAP_BUCKET) -> DataFrame:
     """raster_id of every file whose cell rectangle overlaps another file of its layer.
 
-    Files are exploded to ``bucket``-cell squares of their layer grid and paired only
-    within a square, so candidate pairs are confined to genuinely nearby files.
+    Files are exploded to ``bucket``-cell squares of their layer grid and compared only
+    within a square. A square of more than ``COMPARED_FILES`` files is a stack of acquisitions:
+    its files all count as overlapping, which costs a needless decision at worst.
     """
     f = files.select(
         "raster_id", "layer", "cpd", "cx0", "cy0",
@@ -50,23 +52,23 @@ def contested_files(files: DataFrame, bucket: int = OVERLAP_BUCKET) -> DataFrame
     f1 = f.select("*", bx)
     by = F.explode(F.sequence(F.floor(F.col("cy0") / bucket), F.floor((F.col("cy1") - 1) / bucket))).alias("by")
     b = f1.select("*", by)
-    a = b.alias("a")
-    o = b.select(*[F.col(c).alias(f"o_{c}") for c in b.columns]).alias("o")
-    pairs = a.join(
-        o,
-        (F.col("a.layer") == F.col("o_layer")) & (F.col("a.cpd") == F.col("o_cpd"))
-        & (F.col("a.bx") == F.col("o_bx")) & (F.col("a.by") == F.col("o_by")),
-    ).where(
-        (F.col("a.raster_id") != F.col("o_raster_id"))
-        & (F.col("a.cx0") < F.col("o_cx1")) & (F.col("o_cx0") < F.col("a.cx1"))
-        & (F.col("a.cy0") < F.col("o_cy1")) & (F.col("o_cy0") < F.col("a.cy1"))
-    )
-    return pairs.select(F.col("a.raster_id").alias("raster_id")).distinct()
+    square = ["layer", "cpd", "bx", "by"]
+    meeting = b.join(b.groupBy(*square).agg(F.count("*").alias("_n")).where("_n > 1"), square)
+    stacked = meeting.where(F.col("_n") > COMPARED_FILES).select("raster_id")
+    together = meeting.where(F.col("_n") <= COMPARED_FILES).groupBy(*square).agg(
+        F.collect_list(F.struct("raster_id", "cx0", "cy0", "cx1", "cy1")).alias("files"))
+    overlapping = F.filter("files", lambda a: F.exists("files", lambda o: (
+        (a["raster_id"] != o["raster_id"]) & (a["cx0"] < o["cx1"]) & (o["cx0"] < a["cx1"])
+        & (a["cy0"] < o["cy1"]) & (o["cy0"] < a["cy1"]))))
+    few = together.select(F.explode(overlapping.raster_id).alias("raster_id"))
+    return stacked.unionByName(few).distinct()
 
 
 def layer_cells(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, layers=None,
                 present_only: bool = True) -> DataFrame:
-    """Cells of layer files on their layer grid: (raster_id, path, layer, band, cpd, cx, cy, v).
+    """Cells of layer files on their layer grid: (raster_id, path, layer, band, cpd, contested, cx, cy, v).
+
+    ``contested`` tells whether the file overlaps another one of its layer.
 
     ``v`` is null where the stored value is NaN or the file's sentinel (compared in float32).
     Blocks are validated and de-duplicated first.
@@ -75,10 +77,12 @@ def layer_cells(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, laye
     if layers is not None:
         files = files.where(F.col("layer").isin(list(layers)))
     good = blk.good_blocks(blocks.join(files.select("raster_id"), "raster_id", "left_semi"))
-    placed = good.join(files.select("raster_id", "path", "layer", "cpd", "cx0", "cy0", "nodata"), "raster_id")
-    cells = blk.explode_cells(placed, keep=("path", "layer", "cpd", "cx0", "cy0", "nodata"))
+    files = files.join(contested_files(files).withColumn("contested", F.lit(True)), "raster_id", "left")
+    kept = ("path", "layer", "cpd", "cx0", "cy0", "nodata", "contested")
+    placed = good.join(files.fillna(False, "contested").select("raster_id", *kept), "raster_id")
+    cells = blk.explode_cells(placed, keep=kept)
     out = cells.select(
-        "raster_id", "path", "layer", "band", "cpd",
+        "raster_id", "path", "layer", "band", "cpd", "contested",
         (F.col("cx0") + F.col("col")).alias("cx"),
         (F.col("cy0") + F.col("row")).alias("cy"),
         apply_nodata("raw", "nodata").alias("v"),
@@ -89,15 +93,11 @@ def layer_cells(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, laye
 def regional_mosaic(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, layers=None) -> DataFrame:
     """One row per (layer, band, cx, cy) with a present value: the value of the file with the
     greatest path among files with a present value there."""
-    files = placed_files(catalog, registry)
-    if layers is not None:
-        files = files.where(F.col("layer").isin(list(layers)))
-    contested = contested_files(files).withColumn("_contested", F.lit(True))
-    cells = layer_cells(catalog, registry, blocks, layers).join(contested, "raster_id", "left")
+    cells = layer_cells(catalog, registry, blocks, layers)
     cols = ["layer", "band", "cpd", "cx", "cy", "v"]
-    alone = cells.where(F.col("_contested").isNull()).select(*cols)
+    alone = cells.where(~F.col("contested")).select(*cols)
     shared = (
-        cells.where(F.col("_contested"))
+        cells.where("contested")
         .groupBy("layer", "band", "cpd", "cx", "cy")
         .agg(F.max_by("v", F.struct("path", "raster_id")).alias("v"))
         .select(*cols)

@@ -80,21 +80,26 @@ def exact_quantiles(
     """
     group_cols = list(group_cols)
     names = list(names) if names else [_pname(p) for p in probs]
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    ranked = positions(vals, group_cols, ["_v"], out="_pos", with_count="_n")
-    sizes = ranked.select(*group_cols, "_n").distinct()
-    targets = sizes.select(
-        *group_cols, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_qi", "_p")
-    ).withColumn("_at", F.col("_p") * (F.col("_n") - 1))
-    targets = targets.withColumn("_lo", F.floor("_at")).withColumn("_hi", F.ceil("_at"))
-    wanted = targets.select(*group_cols, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    picked = ranked.join(wanted, [*group_cols, "_pos"]).select(*group_cols, "_pos", "_v")
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    q = (
-        targets.join(lo, [*group_cols, "_lo"])
-        .join(hi, [*group_cols, "_hi"])
-        .withColumn("_q", F.col("_vlo") + (F.col("_at") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-    )
-    aggs = [F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)]
-    return q.groupBy(*group_cols).agg(F.max("_n").alias("n"), *aggs)
+    # Equal values become one row with their count before anything is dealt out by value
+    values = df.groupBy(*group_cols, F.col(value_col).cast("double").alias("_v")).agg(F.count("*").alias("_c"))
+    ranged = cut_lineage(values.repartitionByRange(_partitions(df), *group_cols, "_v")
+                         .withColumn("_pid", F.spark_partition_id()))
+    parts = ranged.groupBy(*group_cols, "_pid").agg(F.sum("_c").alias("_in"))
+    whole = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(0))
+    parts = parts.withColumn("_n", F.sum("_in").over(whole)).withColumn(
+        "_before", F.sum("_in").over(whole.orderBy("_pid")) - F.col("_in"))
+    within = Window.partitionBy(*group_cols, "_pid").orderBy("_v")
+    placed = ranged.withColumn("_upto", F.sum("_c").over(within)).join(parts, [*group_cols, "_pid"])
+    last = F.col("_before") + F.col("_upto") - 1
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when((position > last - F.col("_c")) & (position <= last), F.col("_v")))
+
+    size, quantiles = F.max("_n"), []
+    for p, name in zip(probs, names):
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        share = F.lit(float(p)) * (size - 1) - F.floor(F.lit(float(p)) * (size - 1))
+        quantiles.append((low + share * (high - low)).alias(name))
+    out = placed.groupBy(*group_cols).agg(size.alias("n"), *quantiles)
+    return out if group_cols else out.where("n is not null")

@@ -55,8 +55,7 @@ def fit_boosted_model(spark: SparkSession, folder: str, tsize: float = 0.15, see
                       max_rounds: int = learn.MAX_ROUNDS, patience: int = learn.PATIENCE):
     """Early-stopped boosted trees on the cleaned rows; returns (pipeline, rounds, train, valid)."""
     train, valid = _split(training_rows(_features(spark, folder)), tsize, seed)
-    n_train = train.count()
-    fit = learn.fit_early_stopping(learn.sized(train, n_train), valid, max_rounds, patience)
+    fit = learn.fit_early_stopping(learn.spread(train), valid, max_rounds, patience)
     pipeline = PipelineModel(stages=[_assembler(), fit.model])
     return pipeline, fit.rounds, train, valid
 
@@ -92,14 +91,13 @@ def scaler_experiment(spark: SparkSession, folder: str, tsize: float = 0.15, see
     rows = training_rows(_features(spark, folder))
     split = sampling.holdout_split(rows, tsize, seed).cache()
     train_raw = split.where(F.col("split") == "train")
-    n_train = train_raw.count()
 
     def one(kind: str):
         def run():
             scaler = fit_scaler(train_raw, feat.PREDICTORS, kind)
             scaled = scaler.transform(split)
             vec = learn.vectorise(scaled, keep=("split",))
-            tr = learn.sized(vec.where(F.col("split") == "train"), n_train).cache()
+            tr = learn.spread(vec.where(F.col("split") == "train")).cache()
             va = vec.where(F.col("split") == "valid").cache()
             fit = learn.fit_early_stopping(tr, va, max_rounds, patience)
             if model_dir:
@@ -168,8 +166,8 @@ def kfold_cv(spark: SparkSession, folder: str, k: int = 5, seed: int = 42, shuff
     """K-fold cross-validation; unshuffled folds are contiguous runs in (gx, gy) order."""
     rows = _cv_rows(spark, folder)
     folds = sampling.shuffled_folds(rows, k, seed) if shuffled else sampling.contiguous_folds(rows, k)
-    vec = learn.vectorise(folds, keep=("kfold",))
-    return learn.cross_validate(vec, vec, k, estimator_factory, model_dir=model_dir, parallelism=parallelism)
+    vec = learn.vectorise(folds, keep=("kfold", "gx", "gy"))
+    return learn.cross_validate(vec, k, estimator_factory, model_dir=model_dir, parallelism=parallelism)
 
 
 def group_kfold_cv(spark: SparkSession, folder: str, k: int = 5, clusters: int = 12, seed: int = 42,
@@ -183,8 +181,8 @@ def group_kfold_cv(spark: SparkSession, folder: str, k: int = 5, clusters: int =
     assign = learn.greedy_group_folds(sizes, k)
     mapping = spark.createDataFrame(sorted(assign.items()), "cluster int, kfold int")
     folds = grouped.join(F.broadcast(mapping), "cluster")
-    vec = learn.vectorise(folds, keep=("kfold",))
-    return learn.cross_validate(vec, vec, k, estimator_factory, model_dir=model_dir, parallelism=parallelism)
+    vec = learn.vectorise(folds, keep=("kfold", "gx", "gy"))
+    return learn.cross_validate(vec, k, estimator_factory, model_dir=model_dir, parallelism=parallelism)
 
 
 def fold_leaderboard(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:

@@ -41,11 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machines do not share their disks, its absence is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and (current := spark.sparkContext.getCheckpointDir()):
+        return current
     if not current:
         if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="demlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
 
