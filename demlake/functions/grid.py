@@ -58,15 +58,15 @@ def tile_name(lon, lat) -> Column:
     )
 
 
-def tile_lon_of_cell(gx, cpd: int = FINE_CPD) -> Column:
+def tile_lon_of_cell(gx, cpd: int | Column = FINE_CPD) -> Column:
     return (F.floor(_c(gx) / cpd) - 180).cast("int")
 
 
-def tile_lat_of_cell(gy, cpd: int = FINE_CPD) -> Column:
+def tile_lat_of_cell(gy, cpd: int | Column = FINE_CPD) -> Column:
     return (F.lit(89) - F.floor(_c(gy) / cpd)).cast("int")
 
 
-def tile_of_cell(gx, gy, cpd: int = FINE_CPD) -> Column:
+def tile_of_cell(gx, gy, cpd: int | Column = FINE_CPD) -> Column:
     """Name of the 1-degree tile holding a cell."""
     return tile_name(tile_lon_of_cell(gx, cpd), tile_lat_of_cell(gy, cpd))
 

@@ -12,7 +12,7 @@ through the ``max_by`` aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demlake.functions import grid
@@ -64,6 +64,30 @@ def contested_files(files: DataFrame, bucket: int = OVERLAP_BUCKET) -> DataFrame
     return stacked.unionByName(few).distinct()
 
 
+def touched_tiles(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column) -> DataFrame:
+    """``df`` with a ``tile`` column: a row for each 1-degree tile that its rectangle of cells touches.
+
+    The corners are cells on a grid of ``cpd`` (a column) cells per degree; both are inside."""
+    lon = F.explode(F.sequence(F.floor(x0 / F.col("cpd")), F.floor(x1 / F.col("cpd"))))
+    lat = F.explode(F.sequence(F.floor(y0 / F.col("cpd")), F.floor(y1 / F.col("cpd"))))
+    named = grid.tile_name(F.col("_tx") - 180, F.lit(89) - F.col("_ty"))
+    return df.withColumn("_tx", lon).withColumn("_ty", lat).withColumn("tile", named).drop("_tx", "_ty")
+
+
+def blocks_near(blocks: DataFrame, files: DataFrame, tiles: DataFrame, margin: int = 0) -> DataFrame:
+    """The blocks with cells inside ``tiles``, or at most ``margin`` cells away from one.
+
+    Only block keys and sizes are compared, so cells of other places are neither expanded nor joined."""
+    places = blocks.select(*blk.BLOCK_KEY, "width", "height").join(
+        files.select("raster_id", "cpd", "cx0", "cy0"), "raster_id")
+    left = F.col("cx0") + blk.BLOCK_SIZE * F.col("block_x")
+    top = F.col("cy0") + blk.BLOCK_SIZE * F.col("block_y")
+    near = touched_tiles(places, left - margin, top - margin,
+                         left + F.col("width") - 1 + margin, top + F.col("height") - 1 + margin)
+    wanted = near.join(F.broadcast(tiles), "tile", "left_semi").select(*blk.BLOCK_KEY)
+    return blocks.join(wanted, list(blk.BLOCK_KEY), "left_semi")
+
+
 def layer_cells(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, layers=None,
                 present_only: bool = True) -> DataFrame:
     """Cells of layer files on their layer grid: (raster_id, path, layer, band, cpd, contested, cx, cy, v).

@@ -11,6 +11,9 @@ Plan: the source is coarse, so each source cell first gathers its 4x4 neighbourh
 one "stencil" row (one shuffle of coarse cells). Every stencil then expands into the fine
 cells whose ``floor(u)`` it anchors, and the weighted sum is a plain projection. The fine
 grid, the large side, is produced by a narrow explode and never shuffled.
+
+``cpd``, the source's cells per degree, is a number, or a column when layers of several grids are
+resampled at once; the column is then one of the keys.
 """
 
 from __future__ import annotations
@@ -24,18 +27,18 @@ OFFSETS = (-1, 0, 1, 2)
 KERNELS = ("nearest", "bilinear", "cubicspline")
 
 
-def _ceil_div(num: Column, den: int) -> Column:
-    return F.ceil(num / F.lit(float(den))).cast("bigint")
+def _ceil_div(num: Column, den: int | Column) -> Column:
+    return F.ceil(num / F.lit(den).cast("double")).cast("bigint")
 
 
-def fine_range_nearest(c: Column, cpd: int, fine: int = grid.FINE_CPD) -> tuple[Column, Column]:
+def fine_range_nearest(c: Column, cpd: int | Column, fine: int = grid.FINE_CPD) -> tuple[Column, Column]:
     """First and last fine index whose centre falls in source cell ``c``."""
     lo = _ceil_div(F.lit(2 * fine) * c - cpd, 2 * cpd)
     hi = _ceil_div(F.lit(2 * fine) * (c + 1) - cpd, 2 * cpd) - 1
     return lo, hi
 
 
-def fine_range_anchor(b: Column, cpd: int, fine: int = grid.FINE_CPD) -> tuple[Column, Column]:
+def fine_range_anchor(b: Column, cpd: int | Column, fine: int = grid.FINE_CPD) -> tuple[Column, Column]:
     """First and last fine index with ``floor(u) == b``."""
     lo = _ceil_div((F.lit(2) * b + 1) * fine - cpd, 2 * cpd)
     hi = _ceil_div((F.lit(2) * b + 3) * fine - cpd, 2 * cpd) - 1
@@ -46,7 +49,7 @@ def _explode_range(lo: Column, hi: Column, name: str) -> Column:
     return F.explode(F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))).alias(name)
 
 
-def regrid_nearest(source: DataFrame, cpd: int, fine: int = grid.FINE_CPD, keys=("band",)) -> DataFrame:
+def regrid_nearest(source: DataFrame, cpd: int | Column, fine: int = grid.FINE_CPD, keys=("band",)) -> DataFrame:
     """Every fine cell takes the value of the source cell under its centre; values are
     copied, never blended. ``source`` holds (keys..., cx, cy, v) with present values."""
     keys = list(keys)
@@ -93,12 +96,12 @@ def _weight(kernel: str, t: Column) -> Column:
     )
 
 
-def regrid_kernel(source: DataFrame, cpd: int, kernel: str = "cubicspline", fine: int = grid.FINE_CPD,
+def regrid_kernel(source: DataFrame, cpd: int | Column, kernel: str = "cubicspline", fine: int = grid.FINE_CPD,
                   keys=("band",)) -> DataFrame:
     """Bilinear or cubic B-spline resampling of (keys..., cx, cy, v) onto the fine grid."""
     if kernel not in ("bilinear", "cubicspline"):
         raise ValueError(f"unknown kernel {kernel!r}")
-    if cpd > fine:
+    if isinstance(cpd, int) and cpd > fine:
         raise ValueError("source is finer than the target grid; aggregate it instead of interpolating")
     keys = list(keys)
     st = stencils(source, keys)
