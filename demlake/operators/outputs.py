@@ -7,8 +7,11 @@ overwrite, only those whose data may be partial.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -24,19 +27,31 @@ def finished(spark: SparkSession, out_dir: str, key: str) -> DataFrame | None:
     return manifest.select(key).distinct() if manifest is not None else None
 
 
-def write_partitions_once(df: DataFrame, key: str, out_dir: str) -> int:
-    """Write ``df`` partitioned by ``key`` under ``out_dir/data``, skipping key values listed
-    in the manifest, then append the newly written values to ``out_dir/_manifest``.
-    Returns how many partitions were written."""
-    spark = df.sparkSession
+def batch_of(key: str, batches: int) -> Column:
+    """The batch, from 0, in which a value of ``key`` is written."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(batches))
+
+
+def write_partitions_once(df: DataFrame, key: str, out_dir: str, within: Sequence[str] = (), batches: int = 8) -> int:
+    """Write ``df`` partitioned by ``key`` under ``out_dir/data``, without the key values that the
+    manifest ``out_dir/_manifest`` lists. Returns how many partitions were written.
+
+    Key values go in ``batches``, each recorded when its data is complete, so a stopped run loses
+    one batch at most. ``within`` names finer columns by which several tasks share a large partition.
+    """
     base = out_dir.rstrip("/")
+    return sum(_write_batch(df.where(batch_of(key, batches) == i), key, base, within, batch_of(key, batches) == i)
+               for i in range(batches))
+
+
+def _write_batch(batch: DataFrame, key: str, base: str, within: Sequence[str], of_batch: Column) -> int:
+    spark = batch.sparkSession
     done = finished(spark, base, key)
-    pending = df.join(done, key, "left_anti") if done is not None else df
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    pending.repartition(key).write.mode("overwrite").partitionBy(key).parquet(f"{base}/data")
-    written = spark.read.parquet(f"{base}/data").select(key).distinct()
-    new = written.join(done, key, "left_anti") if done is not None else written
-    new = new.cache()
+    pending = batch.join(done, key, "left_anti") if done is not None else batch
+    (pending.repartitionByRange(key, *within).sortWithinPartitions(key, *within)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(f"{base}/data"))
+    written = spark.read.schema(batch.schema).parquet(f"{base}/data").where(of_batch).select(key).distinct()
+    new = (written.join(done, key, "left_anti") if done is not None else written).cache()
     n = new.count()
     if n:
         new.write.mode("append").parquet(f"{base}/_manifest")

@@ -155,6 +155,8 @@ def spatial_clusters(spark: SparkSession, folder: str, k: int = 12, max_iter: in
     return learn.spatial_clusters(px, k, max_iter, seed)
 
 
+TILE_SCHEMA = "tile string, n bigint, rmse double, r2 double, mae double, bias double, rounds int"
+
 # --- cross-validation ----------------------------------------------------------------------------
 
 def _cv_rows(spark, folder) -> DataFrame:
@@ -185,6 +187,22 @@ def group_kfold_cv(spark: SparkSession, folder: str, k: int = 5, clusters: int =
     return learn.cross_validate(vec, k, estimator_factory, model_dir=model_dir, parallelism=parallelism)
 
 
+def tile_holdout(spark: SparkSession, folder: str, share: float = 0.25, seed: int = 42,
+                 max_rounds: int = learn.MAX_ROUNDS) -> DataFrame:
+    """How well a model carries over to places it has not seen: boosted trees are trained without a
+    random ``share`` of the tiles, and scored on each of those. With fewer than two tiles there are no rows."""
+    rows = training_rows(_features(spark, folder))
+    held = sampling.held_out_tiles(rows, share, seed).cache()
+    if held.isEmpty():
+        return spark.createDataFrame([], TILE_SCHEMA)
+    test = rows.join(held, "tile", "left_semi")
+    train = sampling.exclude_rows(rows.where("tile is not null"), held, key=("tile",))
+    fit = learn.fit_on_training_rows(learn.vectorise(train, keep=("gx", "gy")), max_rounds)
+    scored = fit.model.transform(learn.vectorise(test, keep=("tile",)))
+    metrics = regression_metrics(scored, "label", "prediction", ["tile"])
+    return metrics.select("tile", F.col("n").cast("bigint"), "rmse", "r2", "mae", "bias", F.lit(fit.rounds).alias("rounds"))
+
+
 def fold_leaderboard(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Folds of the k-fold run ranked by error, with training size and share."""
     return rank_folds(kfold_cv(spark, folder, k))

@@ -226,7 +226,7 @@ FROM j GROUP BY location, gx, gy"""
 def write_region_composites(composites: DataFrame, out_dir: str) -> int:
     """Write one output per region, partitioned by location; regions already finished by an
     earlier run are skipped. Returns how many regions were written now."""
-    return write_partitions_once(composites, "location", out_dir)
+    return write_partitions_once(composites, "location", out_dir, within=("gy", "gx"))
 
 
 # --- mosaics over all scenes ---------------------------------------------------------------

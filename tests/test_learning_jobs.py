@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from demlake.operators import features as feat
-from demlake.operators import learn
+from demlake.operators import learn, sampling
 from demlake.plans import learning as L
 from demlake.sources.tables import read_table
 
@@ -113,3 +113,15 @@ def test_scaler_experiment_rows_and_models(spark, sf001, tmp_path):
 def test_cleaning_counts_shrink(spark, odd):
     c = {r["stage"]: r["rows"] for r in L.cleaning_counts(read_table(spark, odd, "patch_features")).collect()}
     assert c["read"] > c["distinct"] >= c["label_in_range"] >= c["complete"] > 0
+
+
+def test_held_out_tiles_are_scored_by_a_model_that_has_not_seen_them(spark, sf001):
+    rows = L.training_rows(read_table(spark, sf001, "patch_features"))
+    tiles = {r["tile"] for r in rows.select("tile").distinct().collect()}
+    held = {r["tile"] for r in sampling.held_out_tiles(rows).collect()}
+    assert len(held) == min(len(tiles) - 1, -(-len(tiles) // 4)) and held < tiles
+    scores = L.tile_holdout(spark, sf001, max_rounds=3).toPandas()
+    assert set(scores["tile"]) == held
+    assert scores["n"].sum() == rows.where(F.col("tile").isin(sorted(held))).count()
+    one = rows.where(F.col("tile") == min(tiles))
+    assert sampling.held_out_tiles(one).isEmpty()

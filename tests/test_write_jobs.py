@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from demlake import jobs
-from demlake.operators.outputs import write_partitions_once
+from demlake.operators.outputs import batch_of, write_partitions_once
 from demlake.plans import catalog, features, rasters, scenes
 from demlake.sources.tables import read_table
 from demlake.streaming.scene_catalog import current_catalog, stream_scene_upserts, upsert_scenes
@@ -96,6 +97,25 @@ def test_region_composites_rerun_after_stop_rewrites_nothing_finished(spark, sf0
     assert_same(back, comp.toPandas(), ["location", "gx", "gy"])
 
 
+def test_a_run_stopped_between_batches_keeps_its_finished_regions(spark, tmp_path):
+    # made-up regions; computing one of the last batch fails in the first run
+    out = str(tmp_path / "regions")
+    rows = spark.range(200).select(F.format_string("%03d", F.col("id") % 20).alias("location"), "id")
+    batches = {r["location"]: r["b"] for r in rows.select("location", batch_of("location", 4).alias("b")).distinct().collect()}
+    last = max(batches.values())
+    failing = next(loc for loc, b in batches.items() if b == last)
+    broken = rows.withColumn("id", F.when(F.col("location") == failing, F.raise_error(F.lit("stopped")).cast("long"))
+                             .otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stopped"):
+        write_partitions_once(broken, "location", out, within=("id",), batches=4)
+    early = [loc for loc, b in batches.items() if b < last]
+    files = {loc: sorted(os.listdir(f"{out}/data/location={loc}")) for loc in early}
+    assert early and write_partitions_once(rows, "location", out, within=("id",), batches=4) == 20 - len(early)
+    assert files == {loc: sorted(os.listdir(f"{out}/data/location={loc}")) for loc in early}
+    back = spark.read.schema(rows.schema).parquet(f"{out}/data")
+    assert back.count() == 200 and back.select("location", "id").exceptAll(rows).isEmpty()
+
+
 def test_scene_catalog_upsert_in_batches_and_replays(spark, odd, tmp_path):
     out = str(tmp_path / "catalog")
     raw = read_table(spark, odd, "scenes")
