@@ -6,7 +6,7 @@ that use other calls' results come after them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demlake.session import cut_lineage
@@ -19,7 +19,7 @@ TYPES = {"string": "STRING", "integer": "BIGINT", "number": r"BIGINT|DOUBLE|DECI
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per tool call, and per result without one, of all conversations.
+    """One row per tool call, and per result that belongs to none, of all conversations.
 
     ``messages(conv_id, turn, text, tool_calls, tool_call_id)``: ``tool_calls`` is a JSON array of
     ``id``, ``name`` and ``arguments``; a message with a ``tool_call_id`` is that call's result.
@@ -32,19 +32,22 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     or ``cycle`` for calls that wait for each other and have no step. ``errors`` lists what is
     wrong with the arguments, by name. ``record`` is JSON with sorted keys and no spare blanks.
 
-    If an id repeats in a conversation, its first call and first result count. JSON that can't be
-    read gives no calls; a null conversation or call id is never linked.
+    If an id repeats in a conversation, its first call and first result are linked; each later call
+    or result is a row of its own with status ``repeated``. Those with a null conversation or call
+    id are rows with status ``unlinked``. Neither kind has a step. JSON that can't be read gives no calls.
     """
-    calls = (messages.select("conv_id", "turn", F.explode(F.from_json("tool_calls", CALLS)).alias("call"))
-             .groupBy("conv_id", F.col("call.id").alias("call_id"))
-             .agg(F.min(F.struct("turn", "call.name", "call.arguments")).alias("c")))
-    calls = cut_lineage(calls.select("conv_id", "call_id", "c.*"))
-    results = messages.where("tool_call_id is not null").groupBy("conv_id", F.col("tool_call_id").alias("call_id")).agg(
-        F.min(F.struct("turn", "text")).alias("result"))
+    calls = messages.select("conv_id", "turn", F.posexplode(F.from_json("tool_calls", CALLS)).alias("place", "call")).select(
+        "conv_id", F.col("call.id").alias("call_id"), "turn", "place", "call.name", "call.arguments")
+    calls = cut_lineage(_numbered_uses(calls, 1, "place", "name", "arguments").drop("place"))
+    results = _numbered_uses(messages.where("tool_call_id is not null").select(
+        "conv_id", F.col("tool_call_id").alias("call_id"), "turn", "text"), -1, "text").select(
+        "conv_id", "call_id", "use", F.struct("turn", "text").alias("result"))
+    steps = _steps(calls.where("use = 0")).withColumn("use", F.lit(0).cast("long"))
     checked = calls.join(_parameters(schemas), "name", "left").withColumn("errors", _errors()).drop("parameters")
-    linked = checked.join(_steps(calls), ["conv_id", "call_id"], "left").join(
-        results.hint("shuffle_hash"), ["conv_id", "call_id"], "full_outer")
-    status = (F.when(F.col("errors").isNull(), "no_call").when(F.col("step").isNull() & F.col("call_id").isNotNull(), "cycle")
+    linked = checked.join(steps, ["conv_id", "call_id", "use"], "left").join(
+        results.hint("shuffle_hash"), ["conv_id", "call_id", "use"], "full_outer")
+    status = (F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), "unlinked").when(F.col("use") != 0, "repeated")
+              .when(F.col("errors").isNull(), "no_call").when(F.col("step").isNull(), "cycle")
               .when(F.col("result").isNull(), "no_result").otherwise("linked"))
     arguments = F.coalesce(F.try_parse_json("arguments"), F.parse_json(F.lit("null")))
     record = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name",
@@ -54,6 +57,18 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                          record.alias("record"))
 
 
+def _numbered_uses(rows: DataFrame, sign: int, *order: str) -> DataFrame:
+    """``rows`` with ``use``: 0 where a call id is first used in its conversation, else another number of sign ``sign``.
+
+    Rows without a conversation or id are numbered apart from each other, so they are no large
+    group. With different signs, later calls and later results never meet in a join.
+    """
+    alone = F.when(F.col("conv_id").isNull() | F.col("call_id").isNull(), F.monotonically_increasing_id() + 1)
+    uses = Window.partitionBy("conv_id", "call_id", "alone").orderBy(F.col("turn").asc_nulls_last(), *order)
+    use = F.coalesce("alone", F.row_number().over(uses) - 1) * sign
+    return rows.withColumn("alone", alone).withColumn("use", use.cast("long")).drop("alone")
+
+
 def _parameters(schemas: DataFrame) -> DataFrame:
     """The parameters of each tool as one array."""
     parameter = F.when(F.col("parameter").isNotNull(), F.struct("parameter", "type", "required"))
