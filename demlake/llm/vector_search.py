@@ -90,6 +90,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
         F.col(id_col).cast("long").alias("id"), vector.cast("array<double>").alias("v"),
         F.coalesce(queries, F.lit(False)).alias("asks"))
     entries = cut_lineage(_distinct_vectors(rows, k + 1))
+    asking = entries.where("size(askers) > 0")
     n, longest = entries.agg(F.count("*"), F.max(F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)))).first()
     if not n:
         return _ranked(entries.select(F.lit(0).cast("long").alias("query_id"), F.array(F.lit(0.0)).alias("scores"),
@@ -97,7 +98,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     sample = _drawn(entries, SAMPLE_VECTORS, n, 1)
     tree = ClusterTree(_lifted(sample, longest), max(LEAST_SAMPLE, len(sample) * LEAF_VECTORS // n),
                        max(LEAST_SAMPLE, len(sample) * BLOCK // n))
-    most = _calibrated_visits(entries, tree, _drawn(entries.where("size(askers) > 0"), SAMPLE_QUERIES, n, 2), longest, k)
+    most = _calibrated_visits(entries, tree, _drawn(asking, SAMPLE_QUERIES, asking.count(), 2), longest, k)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
             yield batch.append_column("shelves", pa.array(shelves, pa.list_(pa.int64())))
 
     indexed = entries.select("ids", "v").mapInArrow(index, "ids array<long>, v array<double>, shelf long")
-    asked = entries.where("size(askers) > 0").select(F.explode("askers").alias("query_id"), "v").mapInArrow(
+    asked = asking.select(F.explode("askers").alias("query_id"), "v").mapInArrow(
         visit, "query_id long, v array<double>, shelves array<long>").select("query_id", "v", F.explode("shelves").alias("shelf"))
     # blocks of a shelf's vectors meet blocks of its queries, so a crowded shelf is many groups
     blocks = indexed.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(
@@ -190,7 +191,7 @@ def _calibrated_visits(entries: DataFrame, tree: ClusterTree, queries: np.ndarra
 
 def _drawn(entries: DataFrame, about: int, of: int, seed: int) -> np.ndarray:
     """A sample of vectors by hash; all if there are few."""
-    share = min(1.0, about / of)
+    share = min(1.0, about / max(of, 1))
     rows = entries.where(F.pmod(F.xxhash64("v", F.lit(seed)), F.lit(1 << 30)) <= int(share * (1 << 30)))
     return _matrix(rows.select("v").limit(2 * about).toArrow().column("v"))
 
