@@ -54,11 +54,11 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], text_col:
     ``score`` runs from 0 to 1: how much smaller the best language makes the whole text than the
     second. Texts that are null or have no letter are ``und`` with score 0. ``accepted`` is false
     for them and where the score is below ``LEAST_MARGIN``. A tie goes to the first name. All
-    rows and other columns stay.
+    rows and other columns stay. Without ``dictionaries`` all texts are ``und``.
     """
-    if not dictionaries:
-        raise ValueError("no language was learned")
     docs = docs.drop("lang_pred", "score", "accepted")
+    if not dictionaries:
+        return docs.select("*", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     names = sorted(dictionaries)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     lettered = docs.withColumn("lettered_", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
