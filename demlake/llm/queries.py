@@ -11,8 +11,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demlake.llm import language, line_cleaning, mixing, personal_data, secret_scan, similarity_join, token_blocks
-from demlake.llm import vector_search, word_bpe
+from demlake.llm import language, line_cleaning, mixing, personal_data, repeated_passages, secret_scan
+from demlake.llm import similarity_join, token_blocks, vector_search, word_bpe
 from demlake.llm.spans import count_kind, listed
 from demlake.session import checkpoint_dir
 from demlake.sources.tables import read_table
@@ -103,3 +103,9 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), "ids")
     return word_bpe.decode_words(digests, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of all documents without the passages that recur in any of them."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
