@@ -13,29 +13,38 @@ from collections.abc import Callable
 import numpy as np
 
 FANOUT = 16
-MOST_BITS = 1 << 16
+MOST_BITS = 1 << 16  #: of a set's bitmap
+TREE_BYTES = 1 << 25  #: bitmaps of all sets of a tree, about; with many sets they are shorter and prune less
 
 
 def linked_forest(sets: list[np.ndarray], sizes: np.ndarray, required: Callable) -> list[tuple[int, int]]:
-    """Pairs of linked sets that connect what all links would connect, one fewer than sets at most.
+    """Pairs ``(first, member)`` that connect what all links would connect, one fewer than sets at most.
+
+    The first of a connected part depends on its sets alone. So parts found twice give equal pairs, and
+    stars, other than chains, need few rounds to be joined.
 
     ``sets`` are sorted distinct hashes. Two sets are linked if they share ``required(sizes[i],
     sizes[j])`` hashes; ``required`` works on arrays and never falls as either size grows.
     """
     n = len(sets)
-    order = np.lexsort(([s[0] if len(s) else 0 for s in sets], sizes))
+    order = np.lexsort(([int(s.sum()) for s in sets], [s[0] if len(s) else 0 for s in sets], sizes))
     sets, sizes = [sets[i] for i in order], np.asarray(sizes)[order]
-    label, found = np.arange(n), []
+    label = np.arange(n)
 
     def try_pair(i: int, j: int) -> None:
         if label[i] != label[j] and _overlap(sets[i], sets[j]) >= required(sizes[i], sizes[j]):
-            found.append((int(order[i]), int(order[j])))
             label[label == label[j]] = label[i]
 
+    def stars() -> list[tuple[int, int]]:
+        _, first, part = np.unique(label, return_index=True, return_inverse=True)
+        first = first[part]
+        others = np.flatnonzero(first != np.arange(n))
+        return list(zip(order[first[others]].tolist(), order[others].tolist()))
+
     for i in range(n - 1):  # similar sets are often neighbours in this order
         try_pair(i, i + 1)
     if n < 3 or (label == label[0]).all():
-        return found
+        return stars()
     levels = _tree(sets, sizes)
     pairs = [(len(levels) - 1, 0, 0)]
     while pairs:
@@ -61,7 +70,7 @@ def linked_forest(sets: list[np.ndarray], sizes: np.ndarray, required: Callable)
         if level == 1:
             keep &= label[x][:, None] != label[y][None]
         pairs += [(level - 1, int(x[i]), int(y[j])) for i, j in np.argwhere(keep)]
-    return found
+    return stars()
 
 
 def _overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -72,7 +81,7 @@ def _overlap(a: np.ndarray, b: np.ndarray) -> int:
 def _tree(sets: list[np.ndarray], sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """By level from the sets to the root: bitmaps, least size, largest size, hidden hashes, held hashes."""
     held = np.array([len(s) for s in sets])
-    width = min(1 << max(8, int(4 * held.max()).bit_length()), MOST_BITS)
+    width = min(1 << max(8, int(4 * held.max()).bit_length()), MOST_BITS, 1 << max(8, (8 * TREE_BYTES // len(sets)).bit_length() - 1))
     bits = np.zeros((len(sets), width // 8), dtype=np.uint8)
     for i, s in enumerate(sets):
         own = np.zeros(width, dtype=bool)
