@@ -39,7 +39,7 @@ def cleaning_counts(features: DataFrame, k: float = 0.07) -> DataFrame:
     return spark.createDataFrame(counts, "stage string, rows bigint")
 
 
-def _assembler() -> VectorAssembler:
+def assembler() -> VectorAssembler:
     return VectorAssembler(inputCols=list(feat.PREDICTORS), outputCol="features")
 
 
@@ -53,10 +53,17 @@ def _split(rows: DataFrame, tsize: float, seed: int):
 
 def fit_boosted_model(spark: SparkSession, folder: str, tsize: float = 0.15, seed: int = 42,
                       max_rounds: int = learn.MAX_ROUNDS, patience: int = learn.PATIENCE):
-    """Early-stopped boosted trees on the cleaned rows; returns (pipeline, rounds, train, valid)."""
-    train, valid = _split(training_rows(_features(spark, folder)), tsize, seed)
+    """Early-stopped boosted trees on the cleaned rows of ``folder``; returns (pipeline, rounds, train, valid)."""
+    return fit_gap_model(training_rows(_features(spark, folder)), tsize, seed, max_rounds, patience)
+
+
+def fit_gap_model(rows: DataFrame, tsize: float = 0.15, seed: int = 42, max_rounds: int = learn.MAX_ROUNDS,
+                  patience: int = learn.PATIENCE):
+    """Boosted trees that predict the label from the predictors of clean ``rows``, a random share of which tells
+    when to stop; returns (pipeline, rounds, train, valid)."""
+    train, valid = _split(rows, tsize, seed)
     fit = learn.fit_early_stopping(learn.spread(train), valid, max_rounds, patience)
-    pipeline = PipelineModel(stages=[_assembler(), fit.model])
+    pipeline = PipelineModel(stages=[assembler(), fit.model])
     return pipeline, fit.rounds, train, valid
 
 
@@ -102,7 +109,7 @@ def scaler_experiment(spark: SparkSession, folder: str, tsize: float = 0.15, see
             fit = learn.fit_early_stopping(tr, va, max_rounds, patience)
             if model_dir:
                 stage = scaler.to_sql_transformer(["gx", "gy", "zdif"])
-                learn.save_model(PipelineModel(stages=[stage, _assembler(), fit.model]), f"{model_dir.rstrip('/')}/{kind}")
+                learn.save_model(PipelineModel(stages=[stage, assembler(), fit.model]), f"{model_dir.rstrip('/')}/{kind}")
             res = [learn.scored_split(fit.model, d, s).withColumn("scaler", F.lit(kind)).first()
                    for d, s in ((tr, "train"), (va, "valid"))]
             tr.unpersist()
