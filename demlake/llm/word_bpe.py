@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from demlake.llm.pieces import PieceTable, text_slices
 
 WORD_END = "</w>"
+MERGED_WORDS = 8192  #: words that are merged at a time
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -93,7 +94,7 @@ class WordTokenizer:
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks = keys[order], order
         self._merged = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)[order]
-        self._pieces = PieceTable(self._encode_pieces, most=400_000)
+        self._pieces = PieceTable(self._encode_pieces, most=150_000)
 
     @staticmethod
     @functools.lru_cache(2)
@@ -125,11 +126,17 @@ class WordTokenizer:
                 for word in self._word.findall(_lowered(part)):
                     places.append(words.setdefault(word, len(words)))
                     owners.append(k)
-        ids, bounds = self.merge_words(list(words))
+        ids, bounds = self._merge_all(list(words))
         parts = [np.array([-1 - w]) if w < 0 else ids[bounds[w] : bounds[w + 1]] for w in places]
         counts = np.bincount(owners, weights=[len(p) for p in parts], minlength=len(pieces)).astype(np.int64)
         return (np.concatenate(parts) if parts else np.zeros(0)).astype(np.uint32), counts
 
+    def _merge_all(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``merge_words`` some thousand at a time, as its arrays take about a hundred bytes a letter."""
+        parts = [self.merge_words(words[i : i + MERGED_WORDS]) for i in range(0, max(len(words), 1), MERGED_WORDS)]
+        counts = np.concatenate([np.diff(bounds) for _, bounds in parts])
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate(([0], np.cumsum(counts)))
+
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all words in a row and the bounds of each word."""
         raw = [w.encode() for w in words]
