@@ -1,10 +1,11 @@
 """Find personal data: known forms, and identifiers that stand where known forms stand.
 
 E-mail and IP addresses, card and telephone numbers are found by form. They are the seeds of a
-bootstrap. A label and its mark before a value ("member id: ") is a lexical pattern. Patterns
-and the values they introduce make a graph: a pattern is trusted as far as its values are, and
-a value as far as its patterns are. After a few rounds over the whole corpus, values that look
-like identifiers and have trusted patterns are reported too.
+bootstrap. What stands before a value is a lexical pattern: a label and its mark ("member id: "), or
+in running text the last word and the last two ("number is "). Patterns and the values they
+introduce make a graph: a pattern is trusted as far as its values are, and a value as far as its
+patterns are. After a few rounds over the whole corpus, values that look like identifiers and have
+trusted patterns are reported too.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-LABELLED = r"""(?<![\p{L}\p{N}_])\p{L}[\p{L}_]{1,30}+["']?\x20?[:=#]\x20?["']?[^\s"',;]{4,64}"""
+LABELLED = r"""(?<![\p{L}\p{N}_])\p{L}[\p{L}_]++["']?\x20?[:=#]\x20?["']?[^\s"',;]{4,}+"""
 LABEL = r"""^[\p{L}_]+["']?\x20?[:=#]\x20?["']?"""
+#: One or two words and a value with a digit or an at sign, its last letter or digit the end
+INTRODUCED = r"""(?<![\p{L}\p{N}_])\p{L}++(?:\x20\p{L}++)?\x20[+(]?(?=[^\s"',;:=]*[0-9@])[^\s"',;:=]*[\p{L}\p{N}]"""
+WORDS = r"^\p{L}+\x20(?:\p{L}+\x20)?"
 KINDS = ["email", "ip", "card", "phone", "identifier"]
 
 ROUNDS = 3
@@ -42,7 +46,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = found.withColumn("row", F.monotonically_increasing_id())
     values = found.select("row", F.explode("labelled").alias("v")).select("row", "v.*")
     trusted = trusted_values(values)
-    discovered = values.where("seed is null").join(trusted, ["pattern", "value"]).groupBy("row").agg(F.collect_list(
+    discovered = values.where("seed is null").join(trusted, ["pattern", "value"]).groupBy("row").agg(F.collect_set(
         F.struct("start", "end", F.lit("identifier").alias("kind"), "value")).cast(f"array<{SPAN}>").alias("more"))
     spans = F.concat("known", F.coalesce("more", F.array().cast(f"array<{SPAN}>")))
     return found.join(discovered, "row", "left").select(F.col("id").alias(id_col), in_order(spans, KINDS).alias("personal"))
@@ -52,7 +56,7 @@ def known_spans(text: Column) -> Column:
     """Spans of the known forms; a match that fails its check is dropped."""
     digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
     between = lambda s, low, high: F.char_length(digits(s)).between(low, high)
-    part = lambda p: F.char_length(F.ltrim(F.lit("0"), p)) <= 3
+    part = lambda p: F.char_length(F.ltrim(p, F.lit("0"))) <= 3
     return F.concat(
         match_spans(text, EMAIL, "email"),
         F.filter(match_spans(text, IP, "ip"), lambda s: F.forall(
@@ -69,15 +73,21 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def _labelled(text: Column, known: Column) -> Column:
-    """Labelled values: ``start, end, pattern, value, seed``; ``seed`` is the kind of a known form there."""
-    def part(s: Column) -> Column:
-        return bind(F.regexp_extract(s["value"], LABEL, 0), lambda label: bind(
-            s["start"] + F.char_length(label), lambda start: F.struct(
-                start.alias("start"), s["end"].alias("end"), F.lower(label).alias("pattern"),
-                F.substr(s["value"], F.char_length(label) + 1).alias("value"),
-                F.get(F.filter(known, lambda k: (k["start"] < s["end"]) & (k["end"] > start)), F.lit(0))["kind"].alias("seed"))))
-
-    return F.transform(match_spans(text, LABELLED, "labelled"), part)
+    """Values with what introduces them: ``start, end, pattern, value, seed``; a known form there is the value, and ``seed`` its kind."""
+    def part(s: Column, before: str) -> Column:
+        return bind(F.regexp_extract(s["value"], before, 0), lambda label: bind(
+            s["start"] + F.char_length(label), lambda start: bind(
+                F.get(F.filter(known, lambda k: (k["start"] < s["end"]) & (k["end"] > start)), F.lit(0)), lambda seed: F.struct(
+                    start.alias("start"), s["end"].alias("end"), F.lower(label).alias("pattern"),
+                    F.coalesce(seed["value"], F.substr(s["value"], F.char_length(label) + 1)).alias("value"),
+                    seed["kind"].alias("seed")))))
+
+    def with_last_word(v: Column) -> Column:
+        return F.array(v, v.withField("pattern", F.regexp_extract(v["pattern"], r"\p{L}+\x20$", 0)))
+
+    labelled = F.transform(match_spans(text, LABELLED, "labelled"), lambda s: part(s, LABEL))
+    introduced = F.transform(match_spans(text, INTRODUCED, "introduced"), lambda s: bind(part(s, WORDS), with_last_word))
+    return F.concat(labelled, F.flatten(introduced))
 
 
 def trusted_values(values: DataFrame) -> DataFrame:
