@@ -25,21 +25,21 @@ KINDS = ["assign", "access", "hex", "entropy"]
 WINDOW = 20
 #: Character classes of candidates, the first that fits, and the bits a character that tell random strings.
 CLASSES = (("0123456789abcdef", 3.0), ("0123456789ABCDEF", 3.0),
+           ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-", 3.9),
            ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7))
-#: Harmless candidates: words and paths, numbers, UUIDs, dates, and placeholders.
+#: Harmless candidates: numbers and dates, UUIDs, and placeholders.
 ALLOWED = (
-    r"^[A-Za-z+/_=-]+$|^[0-9+/_=-]+$|"
-    r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|^[0-9]{4}-[0-9]{2}-[0-9]{2}|"
+    r"^[0-9+/_=-]+$|^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|"
     r"(?i)example|sample|placeholder|changeme|x{6}|0{8}"
 )
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED) -> DataFrame:
-    """``docs`` with a column ``secrets``: spans of kind assign, access, hex and entropy, by start.
+def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED, out_col: str = "secrets") -> DataFrame:
+    """``docs`` with a column ``out_col``: spans of kind assign, access, hex and entropy, by start.
 
     Known forms are always reported; ``allowed`` is a pattern that only silences the entropy scan,
     which also leaves alone what a known form covers. Null and empty texts have no spans. All rows
-    and other columns stay; a column ``secrets`` is replaced.
+    and other columns stay; one named ``out_col`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     assigned = F.filter(match_spans(text, ASSIGNMENT, "assign"), lambda s: F.char_length(
@@ -47,13 +47,13 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allowed: str = ALLOWED
     known = F.concat(assigned, match_spans(text, ACCESS_KEY, "access"), match_spans(text, HEX_STRING, "hex"))
     random = F.filter(match_spans(text, CANDIDATE, "entropy"), lambda s: ~s["value"].rlike(allowed) & is_random(s["value"]))
     spans = bind(known, lambda k: in_order(F.concat(k, F.filter(random, lambda s: ~overlaps(k, s))), KINDS))
-    return docs.withColumn("secrets", spans)
+    return docs.withColumn(out_col, spans)
 
 
 def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in its text replaced by its kind in brackets; null texts stay null."""
-    scanned = scan_secrets(docs, text_col)
-    return scanned.withColumn(text_col, masked(F.col(text_col), F.col("secrets"))).select(*docs.columns)
+    """``docs`` with every secret in its text replaced by its kind in brackets; null texts and other columns stay."""
+    free = "_".join(["secrets", *docs.columns])  # longer than any column's name
+    return scan_secrets(docs, text_col, out_col=free).withColumn(text_col, masked(F.col(text_col), F.col(free))).drop(free)
 
 
 def is_random(value: Column) -> Column:
