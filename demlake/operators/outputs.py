@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demlake.session import cut_lineage
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -27,6 +29,12 @@ def finished(spark: SparkSession, out_dir: str, key: str) -> DataFrame | None:
     return manifest.select(key).distinct() if manifest is not None else None
 
 
+def computed_once(df: DataFrame, key: str, out_dir: str) -> DataFrame:
+    """What is left to write of ``df``, as a checkpoint from which all batches can be written."""
+    done = finished(df.sparkSession, out_dir, key)
+    return cut_lineage(df.join(done, key, "left_anti") if done is not None else df)
+
+
 def batch_of(key: str, batches: int) -> Column:
     """The batch, from 0, in which a value of ``key`` is written."""
     return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(batches))
@@ -38,6 +46,7 @@ def write_partitions_once(df: DataFrame, key: str, out_dir: str, within: Sequenc
 
     Key values go in ``batches``, each recorded when its data is complete, so a stopped run loses
     one batch at most. ``within`` names finer columns by which several tasks share a large partition.
+    Each batch computes its part of ``df``; where that is no less work than the whole, pass ``computed_once``.
     """
     base = out_dir.rstrip("/")
     return sum(_write_batch(df.where(batch_of(key, batches) == i), key, base, within, batch_of(key, batches) == i)

@@ -73,13 +73,16 @@ def elevation_filter(scenes: DataFrame) -> DataFrame:
 
 # --- regions ------------------------------------------------------------------------------
 
-def region_bounds(regions: DataFrame, digits: int = 6) -> DataFrame:
+def region_bounds(regions: DataFrame, digits: int | None = None) -> DataFrame:
     """Bounding rectangle of each distinct region ring, whatever its winding, start or
-    closure; vertices are counted after rounding away coordinate jitter."""
+    closure. Vertices count as distinct by their exact coordinates, or as rounded to ``digits``."""
     r = regions.dropDuplicates(["location"])
     xs = F.transform("ring", lambda p: p["x"])
     ys = F.transform("ring", lambda p: p["y"])
-    verts = F.array_distinct(F.transform("ring", lambda p: F.struct(F.round(p["x"], digits), F.round(p["y"], digits))))
+    def near(v: Column) -> Column:
+        return v if digits is None else F.round(v, digits)
+
+    verts = F.array_distinct(F.transform("ring", lambda p: F.struct(near(p["x"]), near(p["y"]))))
     return r.select(
         "location", "tile",
         F.array_min(xs).alias("minx"), F.array_min(ys).alias("miny"),
@@ -192,3 +195,21 @@ def float_present(v: str, sentinel: float | None = -9999.0) -> Column:
 def reflectance(band: str) -> Column:
     """Band scaled to reflectance where the pixel is clear of cloud and cirrus, else null."""
     return F.when(cloud_clear("qa60"), F.col(band) / 10000.0)
+
+
+# --- output grids -------------------------------------------------------------------------
+
+def at_density(pixels: DataFrame, cpd: int, fine: int = grid.FINE_CPD) -> DataFrame:
+    """``pixels`` with ``gx, gy`` replaced by the cells ``cx, cy`` of a grid of ``cpd`` cells per degree.
+
+    An output cell copies the pixel under its centre; nothing is averaged. So a finer grid repeats pixels, a coarser one
+    skips some, and the pixels' own density returns them unchanged. Whole numbers decide which centres lie in a pixel.
+    """
+    def first_centre(edge: Column) -> Column:
+        return F.floor((2 * edge * cpd - fine + 2 * fine - 1) / (2 * fine)).cast("bigint")
+
+    out = pixels
+    for source, target in (("gx", "cx"), ("gy", "cy")):
+        low, high = first_centre(F.col(source)), first_centre(F.col(source) + 1) - 1
+        out = out.where(low <= high).withColumn(target, F.explode(F.sequence(low, high))).drop(source)
+    return out

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demlake.functions import grid
 from demlake.functions.values import cloud_clear
 from demlake.operators import scenes as sc
-from demlake.operators.outputs import write_partitions_once
+from demlake.operators.outputs import computed_once, write_partitions_once
 from demlake.sources.tables import read_table
 
 
@@ -60,7 +60,7 @@ def region_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 REGION_BOUNDS_SQL = f"""
 SELECT location, tile, minx, miny, maxx, maxy,
-  CAST(len(list_distinct(list_transform(ring, lambda p: {{'x': round(p.x, 6), 'y': round(p.y, 6)}}))) AS INTEGER) AS n_vertices,
+  CAST(len(list_distinct(list_transform(ring, lambda p: {{'x': p.x, 'y': p.y}}))) AS INTEGER) AS n_vertices,
   location || '.tif' AS out_name
 FROM {_REGIONS} r
 """
@@ -226,7 +226,42 @@ FROM j GROUP BY location, gx, gy"""
 def write_region_composites(composites: DataFrame, out_dir: str) -> int:
     """Write one output per region, partitioned by location; regions already finished by an
     earlier run are skipped. Returns how many regions were written now."""
-    return write_partitions_once(composites, "location", out_dir, within=("gy", "gx"))
+    return write_partitions_once(computed_once(composites, "location", out_dir), "location", out_dir, within=("gy", "gx"))
+
+
+EXPORT_CPD = 3600  # about 30 m
+EXPORT_BANDS = ("vv", "vh", "angle", "s2r", "s2g", "s2b", "dem", "hem", "edm", "flm", "wbm")
+
+
+def composite_exports(spark: SparkSession, folder: str, cpd: int = EXPORT_CPD) -> DataFrame:
+    """Per region, its radar, optical and elevation composites side by side at ``cpd`` output cells per degree.
+
+    A cell has a row if any of the three has one there; the bands of the others are null."""
+    parts = [job(spark, folder) for job in (radar_patch_composites, optical_patch_composites, elevation_patch_composites)]
+    stacked = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    cells = sc.at_density(stacked, cpd)  # before the shuffle, as a coarser grid needs few of the pixels
+    return cells.groupBy("location", "cx", "cy").agg(*[F.max(b).alias(b) for b in EXPORT_BANDS])
+
+
+def build_composite_exports(spark: SparkSession, folder: str, out_dir: str, cpd: int = EXPORT_CPD) -> int:
+    """Write one output per region; a rerun leaves finished regions alone. Returns how many were written now."""
+    exports = computed_once(composite_exports(spark, folder, cpd), "location", out_dir)
+    return write_partitions_once(exports, "location", out_dir, within=("cy", "cx"))
+
+
+def _centres_sql(source: str, target: str, cpd: int) -> str:
+    """Every output cell whose centre lies in a fine cell, from the few around it."""
+    about = f"CAST(floor({source} * {cpd} / 9000.0) AS BIGINT)"
+    return (f"(SELECT unnest(list_filter(range({about} - 1, {about} + {cpd} // 9000 + 3), "
+            f"lambda c: (2 * c + 1) * 9000 // (2 * {cpd}) = {source})) AS {target})")
+
+
+COMPOSITE_EXPORTS_SQL = f"""
+SELECT location, cx, cy, {', '.join(EXPORT_BANDS)}
+FROM ({RADAR_PATCH_COMPOSITES_SQL}) a FULL JOIN ({OPTICAL_PATCH_COMPOSITES_SQL}) b USING (location, gx, gy)
+FULL JOIN ({ELEVATION_PATCH_COMPOSITES_SQL}) c USING (location, gx, gy),
+LATERAL {_centres_sql('gx', 'cx', EXPORT_CPD)} x, LATERAL {_centres_sql('gy', 'cy', EXPORT_CPD)} y
+"""
 
 
 # --- mosaics over all scenes ---------------------------------------------------------------

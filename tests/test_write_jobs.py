@@ -116,6 +116,15 @@ def test_a_run_stopped_between_batches_keeps_its_finished_regions(spark, tmp_pat
     assert back.count() == 200 and back.select("location", "id").exceptAll(rows).isEmpty()
 
 
+def test_composite_exports_write_each_region_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "exports")
+    wanted = scenes.composite_exports(spark, sf001, 1800)
+    n = wanted.select("location").distinct().count()
+    assert scenes.build_composite_exports(spark, sf001, out, 1800) == n > 0
+    assert scenes.build_composite_exports(spark, sf001, out, 1800) == 0
+    assert_same(spark.read.parquet(f"{out}/data").select(*wanted.columns), wanted.toPandas(), ["location", "cx", "cy"])
+
+
 def test_scene_catalog_upsert_in_batches_and_replays(spark, odd, tmp_path):
     out = str(tmp_path / "catalog")
     raw = read_table(spark, odd, "scenes")
