@@ -71,9 +71,9 @@ def _clean(texts: pa.Array) -> tuple[pa.Array, dict[str, np.ndarray], np.ndarray
     lines, cuts = split.flatten(), split.offsets.to_numpy()
     doc = np.repeat(np.arange(len(texts)), np.diff(cuts))
     words, chars = _word_measures(lines)
-    per_doc = lambda x: np.bincount(doc, weights=x, minlength=len(texts)).astype(np.int64)
+    per_doc = lambda x: np.bincount(doc, weights=x, minlength=len(texts)).astype(np.int64)
 
-    matches = lambda pattern: pc.match_substring_regex(lines, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
+    matches = lambda pattern: pc.match_substring_regex(lines, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
     marks = pc.count_substring_regex(lines, NAVIGATION_MARK).to_numpy()
     navigation = (marks >= 2) & (4 * marks >= words)
     boilerplate = (words <= SHORT_LINE) & matches(BOILERPLATE)

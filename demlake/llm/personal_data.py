@@ -54,9 +54,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def known_spans(text: Column) -> Column:
     """Spans of the known forms; a match that fails its check is dropped."""
-    digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
-    between = lambda s, low, high: F.char_length(digits(s)).between(low, high)
-    part = lambda p: F.char_length(F.ltrim(p, F.lit("0"))) <= 3
+    digits = lambda s: F.regexp_replace(s["value"], "[^0-9]", "")
+    between = lambda s, low, high: F.char_length(digits(s)).between(low, high)
+    part = lambda p: F.char_length(F.ltrim(p, F.lit("0"))) <= 3
     return F.concat(
         match_spans(text, EMAIL, "email"),
         F.filter(match_spans(text, IP, "ip"), lambda s: F.forall(
@@ -67,7 +67,7 @@ def known_spans(text: Column) -> Column:
 
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits has a right check digit: every second from the right counts double."""
-    value = lambda d, k: bind(d.cast("int") * (1 + k % 2), lambda v: v - F.when(v > 9, 9).otherwise(0))
+    value = lambda d, k: bind(d.cast("int") * (1 + k % 2), lambda v: v - F.when(v > 9, 9).otherwise(0))
     each = F.transform(F.split(F.reverse(digits), ""), value)
     return F.aggregate(each, F.lit(0), lambda s, v: s + v) % 10 == 0
 

@@ -181,7 +181,7 @@ def _without(texts: pa.Table, repeated: np.ndarray, window: int) -> pa.Table:
             cuts = edges[np.searchsorted(edges, start, "right") : np.searchsorted(edges, end)].tolist()
             cuts = [start] * bool(gone[start]) + cuts + [end] * bool(gone[end - 1])
             removed.append([{"start": a - start, "end": b - start} for a, b in zip(cuts[::2], cuts[1::2])])
-    count = lambda parts: np.concatenate([np.zeros(0, dtype=np.int64), *parts])
+    count = lambda parts: np.concatenate([np.zeros(0, dtype=np.int64), *parts])
     return pa.table({
         "id": texts.column("id"), "n_words": count(n_words), "n_removed": count(n_removed),
         "kept": pa.array(kept, pa.binary()).cast(pa.string()),

@@ -182,8 +182,8 @@ def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     row, column = np.nonzero(over)
     per_doc = np.concatenate(([0], np.cumsum(np.bincount(doc[row], minlength=len(counts)))))
     at = (row - block_bounds[doc[row]]) * BLOCK + column
-    lists = lambda cuts, items: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), items)
-    binary = lambda cuts, data: pa.Array.from_buffers(
+    lists = lambda cuts, items: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), items)
+    binary = lambda cuts, data: pa.Array.from_buffers(
         pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
     return {
         "lows": lists(block_bounds, pa.array(lows.astype(np.int32))),

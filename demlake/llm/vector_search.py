@@ -116,7 +116,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, id_col: st
     # blocks of a shelf's vectors meet blocks of its queries, so a crowded shelf is many groups
     blocks = indexed.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(
         asked.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).alias("query_blocks")), "shelf")
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
     left = indexed.join(blocks, "shelf").select(
         "ids", "v", "shelf", F.pmod(F.xxhash64("ids"), F.col("blocks")).alias("x"), every("query_blocks").alias("y"))
     right = asked.join(blocks, "shelf").select(
@@ -149,7 +149,7 @@ def _distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
 
     Ids are reduced within each input partition first, so a common vector is no large group.
     """
-    smallest = lambda lists: F.slice(F.array_sort(F.array_distinct(lists)), 1, k)
+    smallest = lambda lists: F.slice(F.array_sort(F.array_distinct(lists)), 1, k)
     parts = rows.withColumn("part", F.spark_partition_id()).groupBy("v", "part").agg(
         smallest(F.collect_list("id")).alias("ids"),
         F.collect_set(F.when(F.col("asks"), F.col("id"))).alias("askers"))
