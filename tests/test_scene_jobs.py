@@ -38,6 +38,6 @@ def test_output_cells_copy_the_pixel_under_their_centre(spark, cpd):
     rows = spark.createDataFrame([(*k, v) for k, v in pixels.items()], "gx long, gy long, v double")
     found = {(r.cx, r.cy): r.v for r in at_density(rows, cpd).collect()}
     columns, lines = (range(low * cpd // 9000 - 2, high * cpd // 9000 + 3) for low, high in ((2_520_000, 2_520_030), (711_000, 711_004)))
-    centre = lambda c: (2 * c + 1) * 9000 // (2 * cpd)
+    centre = lambda c: (2 * c + 1) * 9000 // (2 * cpd)
     assert found == {(x, y): pixels[centre(x), centre(y)] for x in columns for y in lines if (centre(x), centre(y)) in pixels}
     assert cpd != 9000 or found == pixels
