@@ -64,28 +64,12 @@ def contested_files(files: DataFrame, bucket: int = OVERLAP_BUCKET) -> DataFrame
     return stacked.unionByName(few).distinct()
 
 
-def touched_tiles(df: DataFrame, x0: Column, y0: Column, x1: Column, y1: Column) -> DataFrame:
-    """``df`` with a ``tile`` column: a row for each 1-degree tile that its rectangle of cells touches.
-
-    The corners are cells on a grid of ``cpd`` (a column) cells per degree; both are inside."""
-    lon = F.explode(F.sequence(F.floor(x0 / F.col("cpd")), F.floor(x1 / F.col("cpd"))))
-    lat = F.explode(F.sequence(F.floor(y0 / F.col("cpd")), F.floor(y1 / F.col("cpd"))))
-    named = grid.tile_name(F.col("_tx") - 180, F.lit(89) - F.col("_ty"))
-    return df.withColumn("_tx", lon).withColumn("_ty", lat).withColumn("tile", named).drop("_tx", "_ty")
-
-
-def blocks_near(blocks: DataFrame, files: DataFrame, tiles: DataFrame, margin: int = 0) -> DataFrame:
-    """The blocks with cells inside ``tiles``, or at most ``margin`` cells away from one.
-
-    Only block keys and sizes are compared, so cells of other places are neither expanded nor joined."""
-    places = blocks.select(*blk.BLOCK_KEY, "width", "height").join(
-        files.select("raster_id", "cpd", "cx0", "cy0"), "raster_id")
-    left = F.col("cx0") + blk.BLOCK_SIZE * F.col("block_x")
-    top = F.col("cy0") + blk.BLOCK_SIZE * F.col("block_y")
-    near = touched_tiles(places, left - margin, top - margin,
-                         left + F.col("width") - 1 + margin, top + F.col("height") - 1 + margin)
-    wanted = near.join(F.broadcast(tiles), "tile", "left_semi").select(*blk.BLOCK_KEY)
-    return blocks.join(wanted, list(blk.BLOCK_KEY), "left_semi")
+def layer_tiles(catalog: DataFrame, registry: DataFrame, layer: str) -> DataFrame:
+    """The 1-degree tiles (``tile``) in which a file of ``layer`` has cells."""
+    f = placed_files(catalog, registry).where((F.col("layer") == layer) & (F.col("width") > 0) & (F.col("height") > 0))
+    degrees = lambda first, n: F.explode(F.sequence(F.floor(first / F.col("cpd")), F.floor((first + n - 1) / F.col("cpd"))))
+    f = f.withColumn("_tx", degrees(F.col("cx0"), F.col("width"))).withColumn("_ty", degrees(F.col("cy0"), F.col("height")))
+    return f.select(grid.tile_name(F.col("_tx") - 180, F.lit(89) - F.col("_ty")).alias("tile")).distinct()
 
 
 def layer_cells(catalog: DataFrame, registry: DataFrame, blocks: DataFrame, layers=None,
@@ -129,9 +113,31 @@ def regional_mosaic(catalog: DataFrame, registry: DataFrame, blocks: DataFrame,
     return alone.unionByName(shared)
 
 
-def layer_grids(catalog: DataFrame, registry: DataFrame) -> dict[str, int]:
-    """Grid density of each layer that has files; one small aggregate collected."""
-    rows = placed_files(catalog, registry).groupBy("layer").agg(F.collect_set("cpd").alias("c")).collect()
+def overlap_differences(catalog: DataFrame, registry: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Where overlapping files of a layer disagree: one row per pair of files and band with a cell that both fill.
+
+    (layer, band, path_a, path_b, n, n_equal, mean_diff, rmse, max_diff), ``path_a`` before ``path_b``, differences as b - a. The last
+    three are null for categorical layers, whose class numbers have no order. Only cells of files that overlap
+    another one are compared, and sums are reduced before they are shuffled by pair.
+    """
+    cells = layer_cells(catalog, registry, blocks).where("contested")
+    a, b = (cells.select("layer", "band", "cpd", "cx", "cy", F.col("path").alias(f"path_{x}"), F.col("v").alias(f"v_{x}")) for x in "ab")
+    pairs = a.join(b, ["layer", "band", "cpd", "cx", "cy"]).where("path_a < path_b")
+    smooth = registry.where("kind <> 'categorical'").select("layer", F.lit(True).alias("smooth")).distinct()
+    e = F.col("v_b") - F.col("v_a")
+    compared = pairs.groupBy("layer", "band", "path_a", "path_b").agg(
+        F.count("*").alias("n"), F.count_if(e == 0).alias("n_equal"), F.avg(e).alias("mean_diff"),
+        F.sqrt(F.avg(e * e)).alias("rmse"), F.max(F.abs(e)).alias("max_diff"))
+    ordered = {c: F.when(F.col("smooth"), F.col(c)) for c in ("mean_diff", "rmse", "max_diff")}
+    return compared.join(F.broadcast(smooth), "layer", "left").withColumns(ordered).drop("smooth")
+
+
+def layer_grids(catalog: DataFrame, registry: DataFrame, layers=None) -> dict[str, int]:
+    """Grid density of each layer (of ``layers``, if given) that has files; one small aggregate collected."""
+    files = placed_files(catalog, registry)
+    if layers is not None:
+        files = files.where(F.col("layer").isin(list(layers)))
+    rows = files.groupBy("layer").agg(F.collect_set("cpd").alias("c")).collect()
     out = {}
     for r in rows:
         if len(r["c"]) != 1:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demlake.functions import grid
-from demlake.functions.values import apply_nodata, quality_masked, to_byte
+from demlake.functions.values import change_geoid, height_difference, quality_masked, to_byte, to_orthometric
+from demlake.operators import align, morphology, resample
 from demlake.operators import mosaic as mos
-from demlake.operators import morphology, resample
 from demlake.sources import blocks as blk
 from demlake.sources import catalog as cat
 from demlake.sources.tables import read_table
@@ -27,6 +27,7 @@ FINE_STACK = (
     ("tdxcom", 1, "tdxcom"), ("tdxcov", 1, "tdxcov"), ("tdxwam", 1, "tdxwam"), ("tdxfnf", 1, "tdxfnf"),
 )
 WATER = (1, 2, 3)
+MASKS = {"copwbm": "wbm", "tdxcom": "com"}
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -180,33 +181,30 @@ def _layer_band(spark, folder, layers) -> DataFrame:
     return mos.regional_mosaic(catalog, registry, blocks, layers)
 
 
-def _lookup(cells: DataFrame, mosaic: DataFrame, layer: str, cpd: int | None, name: str,
-            band: int = 1) -> DataFrame:
-    """Attach the value of ``layer`` from the cell under each fine cell's centre."""
-    if cpd is None:
-        return cells.withColumn(name, F.lit(None).cast("double"))
-    src = mos.mosaic_band(mosaic, layer, band, name).withColumnRenamed("cx", f"_{name}_x").withColumnRenamed(
-        "cy", f"_{name}_y")
-    keyed = cells.withColumn(f"_{name}_x", grid.source_cell("gx", cpd)).withColumn(
-        f"_{name}_y", grid.source_cell("gy", cpd))
-    return keyed.join(src, [f"_{name}_x", f"_{name}_y"], "left").drop(f"_{name}_x", f"_{name}_y")
+# --- quality mask, valid counts, stack, datum shift ----------------------------------------------
 
+def _surface_cells(spark, folder, columns: dict[str, str]) -> DataFrame:
+    """Fine cells with a radar surface (``dem``), each with the first band of other layers under its centre (layer: name).
 
-# --- quality mask, valid counts, stack, datum shift ----------------------------------------------
+    The blocks of all layers are read and shuffled once."""
+    catalog, registry, blocks = _inputs(spark, folder)
+    columns = {"tdemx": "dem", **columns}
+    mos.layer_grids(catalog, registry, columns)
+    wanted = spark.createDataFrame([(layer,) for layer in columns], "layer string")
+    tiles = mos.layer_tiles(catalog, registry, "tdemx")
+    dealt = align.dealt_blocks(catalog, registry, blocks, wanted, tiles, copy_all=True)
+    return align.wide_cells(dealt, [(layer, 1, name) for layer, name in columns.items()]).where(F.col("dem").isNotNull())
 
-def _quality(spark, folder) -> DataFrame:
-    grids = _grids(spark, folder)
-    mosaic = _layer_band(spark, folder, ["tdemx", "copwbm", "tdxcom"])
-    dem = mos.mosaic_band(mosaic, "tdemx", 1, "dem").select(F.col("cx").alias("gx"), F.col("cy").alias("gy"), "dem")
-    out = _lookup(dem, mosaic, "copwbm", grids.get("copwbm"), "wbm")
-    out = _lookup(out, mosaic, "tdxcom", grids.get("tdxcom"), "com")
-    out = out.withColumn("wbm", F.col("wbm").cast("int")).withColumn("com", F.col("com").cast("int"))
-    return out.withColumn("masked", quality_masked("dem", "wbm", "com"))
+
+def _masked(cells: DataFrame) -> DataFrame:
+    """Surface cells with their masks as whole numbers and the masked surface."""
+    coded = cells.withColumns({"wbm": F.col("wbm").cast("int"), "com": F.col("com").cast("int")})
+    return coded.withColumn("masked", quality_masked("dem", "wbm", "com"))
 
 
 def quality_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Radar surface cells masked where missing, water or inconsistent."""
-    return _quality(spark, folder).select("gx", "gy", "dem", "wbm", "com", "masked")
+    return _masked(_surface_cells(spark, folder, MASKS)).select("gx", "gy", "dem", "wbm", "com", "masked")
 
 
 _QUALITY_CTE = f"""{_mosaic_ctes(("tdemx", "copwbm", "tdxcom"))},
@@ -224,7 +222,7 @@ QUALITY_MASK_SQL = f"WITH {_QUALITY_CTE} SELECT gx, gy, dem, wbm, com, masked FR
 
 def valid_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per tile, valid radar surface cells before and after the quality mask."""
-    q = _quality(spark, folder)
+    q = _masked(_surface_cells(spark, folder, MASKS))
     lon = F.floor(grid.centre_x("gx")).cast("int")
     lat = F.floor(grid.centre_y("gy")).cast("int")
     agg = q.groupBy(grid.tile_name(lon, lat).alias("tile")).agg(
@@ -263,16 +261,11 @@ STACK_FINE_LAYERS_SQL = (
 
 def datum_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Radar surface and LiDAR ground on one geoid, and their difference, the label."""
-    grids = _grids(spark, folder)
-    q = _quality(spark, folder).select("gx", "gy", "masked")
-    mosaic = _layer_band(spark, folder, ["lidar", "egm08", "lgeoid"])
-    lidar = mos.mosaic_band(mosaic, "lidar", 1, "lidar").select(F.col("cx").alias("gx"), F.col("cy").alias("gy"), "lidar")
-    cells = q.join(lidar, ["gx", "gy"])
-    cells = _lookup(cells, mosaic, "egm08", grids.get("egm08"), "egm08")
-    cells = _lookup(cells, mosaic, "lgeoid", grids.get("lgeoid"), "lgeoid")
-    tdx = F.col("masked") - F.col("egm08")
-    lid = F.col("lidar") + F.col("lgeoid") - F.col("egm08")
-    return cells.select("gx", "gy", tdx.alias("tdx"), lid.alias("lidar_egm08"), (tdx - lid).alias("zdif"))
+    layers = MASKS | {"lidar": "lidar", "egm08": "egm08", "lgeoid": "lgeoid"}
+    cells = _masked(_surface_cells(spark, folder, layers)).where(F.col("lidar").isNotNull())
+    tdx = to_orthometric("masked", "egm08")
+    lid = change_geoid("lidar", from_geoid="lgeoid", to_geoid="egm08")
+    return cells.select("gx", "gy", tdx.alias("tdx"), lid.alias("lidar_egm08"), height_difference(tdx, lid).alias("zdif"))
 
 
 DATUM_SHIFT_SQL = f"""
@@ -354,6 +347,60 @@ REGRID_BILINEAR_SQL = _kernel_sql("cop", "bilinear")
 REGRID_CUBICSPLINE_SQL = _kernel_sql("cop", "cubicspline")
 
 
+def _tile_inputs(spark: SparkSession, folder: str):
+    return (read_table(spark, folder, "tile_rasters"), read_table(spark, folder, "layer_registry"),
+            read_table(spark, folder, "tile_blocks"))
+
+
+def coarse_layers(spark: SparkSession, folder: str, cpd_out: int = 1200) -> DataFrame:
+    """Every layer finer than ``cpd_out`` cells per degree, brought down to that grid: continuous layers are
+    averaged with a spline as wide as the new cells, categorical ones copied from under the cell centre."""
+    catalog, registry, blocks = _tile_inputs(spark, folder)
+    finer = {layer: cpd for layer, cpd in mos.layer_grids(catalog, registry).items() if cpd > cpd_out}
+    wanted = spark.createDataFrame([(layer,) for layer in finer], "layer string")
+    # a window reads size * cpd / cpd_out source cells per axis
+    size = max(1, min(align.WINDOW, 4 * align.WINDOW * cpd_out // max(finer.values(), default=cpd_out)))
+    dealt = align.dealt_blocks(catalog, registry, blocks, wanted, cpd=cpd_out, size=size)
+    return align.layer_cells(dealt, cpd_out, size)
+
+
+def build_coarse_layers(spark: SparkSession, folder: str, out_dir: str, cpd_out: int = 1200) -> None:
+    """Write the coarse layers partitioned by layer, a large layer by many tasks."""
+    (coarse_layers(spark, folder, cpd_out).repartitionByRange("layer", "band", "cy", "cx")
+        .sortWithinPartitions("layer", "band", "cy", "cx").write.mode("overwrite").partitionBy("layer").parquet(out_dir))
+
+
+def _on_tile_tables(sql: str) -> str:
+    return sql.replace("raster_catalog", "tile_rasters").replace("raster_blocks", "tile_blocks")
+
+
+_SPLINE = "(CASE WHEN {t} < 1 THEN (4 - 6 * {t} * {t} + 3 * {t} * {t} * {t}) / 6 WHEN {t} < 2 THEN pow(2 - {t}, 3) / 6 ELSE 0 END)"
+COARSE_LAYERS_SQL = f"""WITH {_on_tile_tables(_mosaic_ctes())},
+src AS (SELECT m.*, r.kind, cpd / 1200.0 AS s FROM mosaic m JOIN layer_registry r USING (layer) WHERE cpd > 1200),
+tg AS (SELECT layer, band, kind, s, v, floor((cx + 0.5) / s) AS gx, floor((cy + 0.5) / s) AS gy FROM src
+       WHERE floor((floor((cx + 0.5) / s) + 0.5) * s) = cx AND floor((floor((cy + 0.5) / s) + 0.5) * s) = cy),
+near AS (SELECT layer, band, gx, gy, src.v, abs((gx + 0.5) * tg.s - 0.5 - cx) / tg.s AS ta, abs((gy + 0.5) * tg.s - 0.5 - cy) / tg.s AS tb
+         FROM tg JOIN src USING (layer, band) WHERE tg.kind <> 'categorical'),
+both_axes AS (SELECT layer, band, gx, gy, v, {_SPLINE.format(t="ta")} * {_SPLINE.format(t="tb")} AS w FROM near WHERE ta < 2 AND tb < 2)
+SELECT layer, CAST(band AS INTEGER) AS band, CAST(gx AS BIGINT) AS cx, CAST(gy AS BIGINT) AS cy, v FROM tg WHERE kind = 'categorical'
+UNION ALL
+SELECT layer, CAST(band AS INTEGER), CAST(gx AS BIGINT), CAST(gy AS BIGINT), SUM(w * v) / SUM(w) FROM both_axes GROUP BY 1, 2, 3, 4"""
+
+
+def overlap_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of files of one layer and per band, how far their values differ where both have one."""
+    return mos.overlap_differences(*_tile_inputs(spark, folder))
+
+
+OVERLAP_DIFFERENCES_SQL = f"""WITH {_on_tile_tables(_mosaic_ctes())},
+pairs AS (SELECT a.layer, a.band, a.path AS path_a, b.path AS path_b, a.v AS va, b.v - a.v AS e, r.kind = 'continuous' AS smooth
+          FROM (SELECT DISTINCT * FROM vals) a JOIN (SELECT DISTINCT * FROM vals) b USING (layer, band, cpd, cx, cy) JOIN layer_registry r USING (layer)
+          WHERE a.path < b.path AND a.v IS NOT NULL AND b.v IS NOT NULL)
+SELECT layer, CAST(band AS INTEGER) AS band, path_a, path_b, COUNT(*) AS n, COUNT(*) FILTER (e = 0) AS n_equal,
+  AVG(e) FILTER (smooth) AS mean_diff, sqrt(AVG(e * e) FILTER (smooth)) AS rmse, MAX(abs(e)) FILTER (smooth) AS max_diff
+FROM pairs GROUP BY layer, band, path_a, path_b"""
+
+
 # --- retiling and water masks --------------------------------------------------------------------
 
 def retile_blocks(spark: SparkSession, folder: str, layer: str = "esawc", ps: int = 256) -> DataFrame:
@@ -384,24 +431,23 @@ FROM b GROUP BY 1, 2
 """
 
 
-def _water(spark, folder, layer="copwbm"):
+def _water(spark, folder, layer="copwbm") -> DataFrame:
+    """All cells of the water mask's files, on where the merged value says water."""
     catalog, registry, blocks = _inputs(spark, folder)
-    extent = mos.layer_cells(catalog, registry, blocks, [layer], present_only=False).select("cx", "cy").distinct()
-    mosaic = mos.regional_mosaic(catalog, registry, blocks, [layer])
-    water = mosaic.where(F.col("v").isin(*[float(w) for w in WATER])).select("cx", "cy")
-    return water, extent
+    cells = mos.layer_cells(catalog, registry, blocks, [layer], present_only=False)
+    latest = F.max_by("v", F.when(F.col("v").isNotNull(), F.struct("path", "raster_id")))
+    merged = cells.groupBy("cx", "cy").agg(latest.alias("v"))
+    return merged.select("cx", "cy", F.coalesce(F.col("v").isin(*[float(w) for w in WATER]), F.lit(False)).alias("on"))
 
 
 def water_mask_dilate(spark: SparkSession, folder: str) -> DataFrame:
     """The water mask grown by one cell in the four axis directions."""
-    water, extent = _water(spark, folder)
-    return morphology.dilate(water, extent)
+    return morphology.dilate(_water(spark, folder)).where("on").select("cx", "cy")
 
 
 def water_mask_close(spark: SparkSession, folder: str) -> DataFrame:
     """The water mask closed (dilate then erode) and united with the original water."""
-    water, extent = _water(spark, folder)
-    return morphology.close_keep(water, extent)
+    return morphology.close_keep(_water(spark, folder)).where("on").select("cx", "cy")
 
 
 _WATER_CTE = f"""{_mosaic_ctes(('copwbm',))},

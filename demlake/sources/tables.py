@@ -12,6 +12,8 @@ TABLES = (
     "layer_registry",
     "raster_catalog",
     "raster_blocks",
+    "tile_rasters",
+    "tile_blocks",
     "scenes",
     "scene_pixels",
     "patch_regions",

@@ -18,6 +18,8 @@ CASES = [
     ("regrid_nearest", P.regrid_nearest, P.REGRID_NEAREST_SQL, ["gx", "gy"]),
     ("regrid_bilinear", P.regrid_bilinear, P.REGRID_BILINEAR_SQL, ["gx", "gy"]),
     ("regrid_cubicspline", P.regrid_cubicspline, P.REGRID_CUBICSPLINE_SQL, ["gx", "gy"]),
+    ("coarse_layers", P.coarse_layers, P.COARSE_LAYERS_SQL, ["layer", "band", "cx", "cy"]),
+    ("overlap_differences", P.overlap_differences, P.OVERLAP_DIFFERENCES_SQL, ["path_a", "path_b", "band"]),
     ("retile_blocks", P.retile_blocks, P.RETILE_BLOCKS_SQL, ["tx", "ty"]),
     ("water_mask_dilate", P.water_mask_dilate, P.WATER_MASK_DILATE_SQL, ["cx", "cy"]),
     ("water_mask_close", P.water_mask_close, P.WATER_MASK_CLOSE_SQL, ["cx", "cy"]),
