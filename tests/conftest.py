@@ -22,7 +22,8 @@ def spark():
     session = build_session(
         "local[8]",
         app="demlake-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        **{"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g",
+           "spark.python.unix.domain.socket.enabled": "true"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
