@@ -22,8 +22,8 @@ from demlake.session import cut_lineage
 
 KEYS = 24  #: keys by which a document meets others
 SKETCH = 48  #: least hashes of a set that stand for it in the first comparison, by half their bits
-SAMPLE_DOCUMENTS = 20_000  #: documents, about, in which common word runs are counted
-COMMON_SHARE = 0.001  #: a word run is common from this share of the sampled documents
+COUNTED_DOCUMENTS = 4096  #: documents in a row, at least, of which single word runs are not passed on
+COMMON_SHARE = 0.001  #: a word run is common from this share of the documents
 BLOCK_DOCUMENTS = 4096  #: documents of one key that are compared in one row
 BLOCK_HASHES = 4_000_000  #: hashes of one family that are compared in one row
 #: What tells texts apart where ids are missing or repeat. In order, those with the least ids come first.
@@ -93,21 +93,35 @@ def _linked_keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def common_runs(docs: DataFrame, words: int) -> np.ndarray:
     """Hashes of the word runs that many documents share, such as those of licence lines.
 
-    They are counted among the ``2 * SKETCH`` least hashes of a bounded sample of documents, so
-    there are at most ``2 * SKETCH / COMMON_SHARE`` of them. They only decide in which order a
-    document's hashes become keys, never whether a link counts.
+    They are counted among the ``2 * SKETCH`` least hashes of every document. A run that is in only one of many
+    documents in a row is not passed on; as the bound is lowered by what that can cost a run, none is missed, and there
+    are at most ``4 * SKETCH / COMMON_SHARE`` of them. They only decide in which order a document's hashes become keys,
+    never whether a link counts.
     """
-    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
-    sample = docs.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30))))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n = [], 0
+
+        def totals() -> pa.RecordBatch:
+            runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
+            often = counts > (n >= COUNTED_DOCUMENTS)
+            return pa.RecordBatch.from_pydict({"run": runs[often].view(np.int64), "n": counts[often]})
 
-    def least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own in shingle_sets(batch.column("text"), words):
-                yield pa.RecordBatch.from_arrays([pa.array(own[: 2 * SKETCH].view(np.int64))], ["run"])
-
-    runs = sample.select("text").mapInArrow(least, "run long").groupBy("run").count()
-    bound = max(int(COMMON_SHARE * min(SAMPLE_DOCUMENTS, docs.count())), 10)
-    rows = runs.where(F.col("count") >= bound).select("run").toArrow()
+                waiting.append(own[: 2 * SKETCH].copy())
+                n += 1
+                if n == 4 * COUNTED_DOCUMENTS:
+                    yield totals()
+                    waiting, n = [], 0
+        if waiting:
+            yield totals()
+
+    size = docs.count()
+    bound = max(COMMON_SHARE * size, 10) - size // COUNTED_DOCUMENTS
+    # small partitions are read together, or each would pass on all its single runs
+    together = docs.select("text").coalesce(max(1, size // (2 * COUNTED_DOCUMENTS)))
+    runs = together.mapInArrow(counted, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    rows = runs.where(F.col("n") >= bound).select("run").toArrow()
     return np.sort(rows.column("run").to_numpy().astype(np.int64).view(np.uint64))
 
 
