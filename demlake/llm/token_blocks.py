@@ -23,6 +23,7 @@ from demlake.llm.pieces import PieceTable, text_slices
 
 BLOCK = 128
 WIDTH_SHARE = 0.9  #: part of a block's ids that its width must hold
+IDS_AT_ONCE = 1 << 18  #: ids that are unpacked together, about, which takes some 80 bytes for each
 PIECES_AT_ONCE = 250  #: the tokenizer is slower on long texts
 END_ID = 0  #: follows the last id of each document
 FORMAT = ("shard int, start_in_shard long, {id} long, n_tokens long, lows array<int>, widths binary, "
@@ -74,23 +75,25 @@ def read_token_blocks(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = [batch.column(k) for k in ("shard", "start_in_shard", id_col, "n_tokens")]
-            counts = batch.column("n_tokens").to_numpy()
-            groups = np.searchsorted(np.cumsum(counts), np.arange(0, max(counts.sum(), 1), 1 << 20), side="left")
-            cuts = np.unique(np.concatenate((groups, [0, len(counts)])))
-            for i, j in zip(cuts[:-1], cuts[1:]):
-                ids, bounds = unpack_ids(batch.slice(i, j - i))
-                tokens = pa.Array.from_buffers(pa.large_binary(), j - i, [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([*(k.slice(i, j - i) for k in kept), tokens.cast(pa.binary())],
-                                                 ["shard", "start_in_shard", id_col, "n_tokens", "tokens"])
-
-    rows = files.mapInArrow(unpack, f"shard int, start_in_shard long, {id_col} long, n_tokens long, tokens binary")
+    rows = files.mapInArrow(lambda batches: unpacked(batches, id_col), f"shard int, start_in_shard long, {id_col} long, n_tokens long, tokens binary")
     return rows.join(F.broadcast(shards), "shard").select(  # a row for each file
         id_col, (F.col("before") + F.col("start_in_shard")).alias("start"), "n_tokens", "tokens")
 
 
+def unpacked(batches: Iterator[pa.RecordBatch], id_col: str) -> Iterator[pa.RecordBatch]:
+    """The documents of rows in the file format, with their ids as ``tokens``."""
+    names = ["shard", "start_in_shard", id_col, "n_tokens"]
+    for batch in batches:
+        counts = batch.column("n_tokens").to_numpy()
+        groups = np.searchsorted(np.cumsum(counts), np.arange(0, max(counts.sum(), 1), IDS_AT_ONCE), side="left")
+        cuts = np.unique(np.concatenate((groups, [0, len(counts)])))
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            part = batch.slice(i, j - i)
+            ids, bounds = unpack_ids(part)
+            tokens = pa.Array.from_buffers(pa.large_binary(), j - i, [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), tokens.cast(pa.binary())], [*names, "tokens"])
+
+
 class ByteLevelEncoder:
     """Encodes whole texts as the tokenizers library does, asking it once for each distinct piece.
 
