@@ -42,7 +42,7 @@ class PieceTable:
     def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` in a row, and the bounds of each piece's ids in them."""
         distinct = pieces.dictionary_encode()
-        names = distinct.dictionary.to_pylist()
+        names = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
         if len(self._at) > self._most:
             self._forget()
         if new := [x for x in names if x not in self._at]:
