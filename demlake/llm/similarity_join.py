@@ -191,7 +191,8 @@ def _sketch_links(sets: DataFrame, percent: int) -> DataFrame:
 def _exact_links(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` that connect all linked sets; ``members(id, n, component)`` names the families."""
     sizes = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_HASHES).alias("blocks"))
-    texts = docs.join(members, "id").join(sizes, "component").dropDuplicates(["id", "n"])
+    # texts are joined last and by their key alone, so that those of families move once more, to their blocks
+    texts = docs.join(members.join(sizes, "component"), "id").dropDuplicates(["id", "n"])
     blocks = in_blocks(texts, ["component"], F.col("blocks"))
 
     def solve(table: pa.Table) -> pa.Table:
